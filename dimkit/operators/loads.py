@@ -167,7 +167,7 @@ def scd1_upsert(target: DataFrame, source: DataFrame, spec: TableSpec) -> DataFr
     columns; new keys get tracked values and NULL elsewhere; keys absent from the source stay.
     One full outer join on the key; keys must be unique on both sides.
     """
-    spec.check(source)
+    spec.check(source, versioned=False)
     schema = target.schema
     listed = set(spec.tracked)
     t = target.withColumn("__t", F.lit(True))

@@ -155,3 +155,28 @@ def successor_versions(
 def validity_last(df: DataFrame) -> DataFrame:
     """Move the validity columns to the end, in their usual order."""
     return df.select(*[c for c in df.columns if c not in VALIDITY_COLUMNS], *[c for c in VALIDITY_COLUMNS if c in df.columns])
+
+
+def load_actions(target: DataFrame, source: DataFrame, spec: TableSpec, null_safe: bool = False) -> DataFrame:
+    """What a Type 2 load would do to each non-NULL key, without doing it.
+
+    ``action`` is 'new' (no stored version), 'reopened' (closed versions only), 'changed' (an
+    open version differs from some source row of the key), 'unchanged' (open versions, none
+    changed) or 'missing' (open version, absent from the source). Keys with closed versions
+    only that are absent from the source are left out.
+    """
+    ok = _keys_present(spec.keys)
+    src_keys = source.where(ok).select(*spec.keys).distinct().withColumn("__in_src", F.lit(True))
+    stored = target.where(ok).groupBy(*spec.keys).agg(F.max((F.col(FLAG) == 1).cast("int")).alias("__has_open"))
+    changed_keys = (
+        _changed_open(target, source, spec, null_safe, "left_semi").select(*spec.keys).distinct().withColumn("__chg", F.lit(True))
+    )
+    j = src_keys.join(stored, list(spec.keys), "full").join(changed_keys, list(spec.keys), "left")
+    action = (
+        F.when(F.col("__in_src").isNull(), F.when(F.col("__has_open") == 1, "missing"))
+        .when(F.col("__has_open").isNull(), "new")
+        .when(F.col("__has_open") == 0, "reopened")
+        .when(F.col("__chg"), "changed")
+        .otherwise("unchanged")
+    )
+    return j.select(*spec.keys, action.alias("action")).where(F.col("action").isNotNull())

@@ -64,17 +64,17 @@ class TableSpec:
             seen.setdefault(c, None)
         return tuple(seen)
 
-    def check(self, df: DataFrame, what: str = "source") -> None:
+    def check(self, df: DataFrame, what: str = "source", versioned: bool = True) -> None:
         """Fail unless every configured column exists in ``df`` and can be compared.
 
-        Validity column names are reserved: a load overwrites them, so they cannot be keys
-        or tracked columns.
+        For a versioned (Type 2) table the validity column names are reserved: a load
+        overwrites them, so they cannot be keys or tracked columns.
         """
         fields = {f.name: f.dataType for f in df.schema.fields}
         missing = [c for c in self.columns if c not in fields]
         if missing:
             raise ConfigError(f"{what} lacks configured columns {missing}")
-        reserved = [c for c in self.columns if c in VALIDITY_COLUMNS]
+        reserved = [c for c in self.columns if c in VALIDITY_COLUMNS] if versioned else []
         if reserved:
             raise ConfigError(f"validity columns cannot be keys or tracked columns: {reserved}")
         bad = [c for c in self.columns if not _comparable(fields[c])]

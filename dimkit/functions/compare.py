@@ -41,3 +41,17 @@ def normalized_text(c: Column) -> Column:
     """
     squeezed = F.regexp_replace(F.lower(c), r"\s+", "")
     return F.regexp_replace(squeezed, r"^00", "+")
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def changed_sql(old: str, new: str, columns: Sequence[str], null_safe: bool = False) -> str:
+    """SQL text of :func:`changed`; ``old`` and ``new`` prefix each column (``''``, ``'t.'``, ``'__src.'``)."""
+    if null_safe:
+        tests = [f"NOT ({old}{quote(c)} <=> {new}{quote(c)})" for c in columns]
+    else:
+        tests = [f"{old}{quote(c)} <> {new}{quote(c)}" for c in columns]
+    return f"coalesce({' OR '.join(tests)}, false)"

@@ -22,13 +22,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimkit.errors import LoadRejected
-from dimkit.functions.compare import changed
-from dimkit.functions.validity import FLAG, START, closed_validity
-from dimkit.operators.versions import current_rows, version_projection
+from dimkit.functions.compare import changed_sql, quote
+from dimkit.functions.validity import END, FLAG, OPEN_END_DATE, START
+from dimkit.operators.versions import current_rows
 from dimkit.spec import TableSpec
 
 _SIDE = "__side"  # 0: stored open version, 1: source row
@@ -60,6 +61,24 @@ def validate_source_keys(source: DataFrame, keys, what: str = "source") -> None:
         raise LoadRejected(f"{what} has NULL or repeated keys, e.g. {[r.asDict() for r in bad]}")
 
 
+def validate_load(
+    source: DataFrame, keys, current: DataFrame | None = None, load_date: dt.date | None = None, what: str = "source"
+) -> None:
+    """:func:`validate_source_keys` and, given ``current`` and ``load_date``,
+    :func:`validate_load_date`, answered by a single job."""
+    keys = list(keys)
+    summary = key_problems(source, keys).agg(
+        F.count(F.lit(1)).alias("bad"), F.first(F.struct(*keys, "rows")).alias("example")
+    )
+    if current is not None:
+        summary = summary.crossJoin(current_rows(current).agg(F.max(START).alias("latest")))
+    r = summary.collect()[0]
+    if r["bad"]:
+        raise LoadRejected(f"{what} has {r['bad']} NULL or repeated keys, e.g. {r['example'].asDict()}")
+    if current is not None and load_date is not None and r["latest"] is not None and load_date < r["latest"]:
+        raise LoadRejected(f"load date {load_date} is before the latest open version start {r['latest']}")
+
+
 def validate_load_date(target: DataFrame, load_date: dt.date) -> None:
     """Fail when ``load_date`` is before the latest start of an open version (a back-dated load)."""
     latest = current_rows(target).agg(F.max(START).alias("latest")).collect()[0]["latest"]
@@ -67,6 +86,28 @@ def validate_load_date(target: DataFrame, load_date: dt.date) -> None:
         raise LoadRejected(f"load date {load_date} is before the latest open version start {latest}")
 
 
+def _projection_sql(source: DataFrame, schema: T.StructType, spec: TableSpec, load_date: dt.date) -> list[str]:
+    """SQL select items shaping source rows as new open versions (see ``version_projection``)."""
+    listed = set(spec.columns)
+    have = {f.name: f.dataType for f in source.schema.fields}
+    items = []
+    for f in schema.fields:
+        name = quote(f.name)
+        if f.name == START:
+            items.append(f"DATE'{load_date.isoformat()}' AS {name}")
+        elif f.name == END:
+            items.append(f"DATE'{OPEN_END_DATE.isoformat()}' AS {name}")
+        elif f.name == FLAG:
+            items.append(f"1 AS {name}")
+        elif f.name in listed and have[f.name] == f.dataType:
+            items.append(name)
+        elif f.name in listed:
+            items.append(f"CAST({name} AS {f.dataType.simpleString()}) AS {name}")
+        else:
+            items.append(f"CAST(NULL AS {f.dataType.simpleString()}) AS {name}")
+    return items
+
+
 def _scd2_rows(
     target_open: DataFrame,
     source: DataFrame,
@@ -74,42 +115,43 @@ def _scd2_rows(
     load_date: dt.date,
     null_safe: bool,
 ) -> DataFrame:
-    """Rows a Type 2 load stores, with ``__change`` 'close', 'insert' or NULL (kept as it was)."""
+    """Rows a Type 2 load stores, with ``__change`` 'close', 'insert' or NULL (kept as it was).
+
+    Stated as a few SQL expressions, which keeps plan building to a handful of round trips.
+    """
     schema = target_open.schema
     spec.check(source)
-    open_rows = current_rows(target_open)
-    nullkey = open_rows.where(~_keys_present(spec.keys)).withColumn(_CHANGE, F.lit(None).cast("string"))
-    stored = open_rows.where(_keys_present(spec.keys)).withColumn(_SIDE, F.lit(0))
-    incoming = version_projection(source, schema, spec, load_date).withColumn(_SIDE, F.lit(1))
-
-    w = Window.partitionBy(*spec.keys)
-    src_values = F.first(F.when(F.col(_SIDE) == 1, F.struct(*spec.tracked)), ignorenulls=True).over(w)
-    both = stored.unionByName(incoming).withColumn(_SRC, src_values)
-    is_changed = (
-        (F.col(_SIDE) == 0)
-        & F.col(_SRC).isNotNull()
-        & changed(lambda c: F.col(c), lambda c: F.col(_SRC)[c], spec.tracked, null_safe)
+    cols = [quote(f.name) for f in schema.fields]
+    keys = ", ".join(quote(k) for k in spec.keys)
+    keys_ok = " AND ".join(f"{quote(k)} IS NOT NULL" for k in spec.keys)
+    tracked = ", ".join(quote(c) for c in spec.tracked)
+    d = f"DATE'{load_date.isoformat()}'"
+    out_cols = [
+        f"CASE WHEN {_CHANGED} THEN {d} ELSE {c} END AS {c}"
+        if f.name == END
+        else f"CASE WHEN {_CHANGED} THEN 0 ELSE {c} END AS {c}"
+        if f.name == FLAG
+        else c
+        for f, c in zip(schema.fields, cols)
+    ]
+    over = f"OVER (PARTITION BY {keys})"
+    stored = target_open.where(f"{quote(FLAG)} = 1 AND {keys_ok}").selectExpr(*cols, f"0 AS {_SIDE}")
+    incoming = source.selectExpr(*_projection_sql(source, schema, spec, load_date), f"1 AS {_SIDE}")
+    rows = (
+        stored.unionAll(incoming)
+        .selectExpr("*", f"first(CASE WHEN {_SIDE} = 1 THEN struct({tracked}) END, true) {over} AS {_SRC}")
+        .selectExpr(
+            "*",
+            f"({_SIDE} = 0 AND {_SRC} IS NOT NULL AND {changed_sql('', _SRC + '.', spec.tracked, null_safe)}) AS {_CHANGED}",
+        )
+        .selectExpr("*", f"max(CASE WHEN {_SIDE} = 0 AND NOT {_CHANGED} THEN 1 ELSE 0 END) {over} AS {_KEEPS}")
+        .where(f"{_SIDE} = 0 OR {_KEEPS} = 0")
+        .selectExpr(*out_cols, f"CASE WHEN {_CHANGED} THEN 'close' WHEN {_SIDE} = 1 THEN 'insert' END AS {_CHANGE}")
     )
-    both = both.withColumn(_CHANGED, is_changed)
-    keeps = F.max(F.when((F.col(_SIDE) == 0) & ~F.col(_CHANGED), 1).otherwise(0)).over(w)
-    both = both.withColumn(_KEEPS, keeps)
-
-    closing = closed_validity(load_date)
-    change = (
-        F.when(F.col(_CHANGED), F.lit("close"))
-        .when(F.col(_SIDE) == 1, F.lit("insert"))
-        .otherwise(F.lit(None).cast("string"))
+    nullkey = target_open.where(f"{quote(FLAG)} = 1 AND NOT ({keys_ok})").selectExpr(
+        *cols, f"CAST(NULL AS STRING) AS {_CHANGE}"
     )
-    out = both.where((F.col(_SIDE) == 0) | (F.col(_KEEPS) == 0)).select(
-        *[
-            F.when(F.col(_CHANGED), closing[f.name]).otherwise(F.col(f.name)).alias(f.name)
-            if f.name in closing
-            else F.col(f.name)
-            for f in schema.fields
-        ],
-        change.alias(_CHANGE),
-    )
-    return out.unionByName(nullkey)
+    return rows.unionAll(nullkey)
 
 
 def scd2_load(
@@ -144,6 +186,21 @@ def scd2_apply(
     return history.unionByName(scd2_load(target, source, spec, load_date, null_safe))
 
 
+def scd2_load_with_changes(
+    target_open: DataFrame,
+    source: DataFrame,
+    spec: TableSpec,
+    load_date: dt.date,
+    null_safe: bool = False,
+    change_column: str = "_change_type",
+) -> DataFrame:
+    """:func:`scd2_load` with one more column naming each row's change: 'close', 'insert' or NULL.
+
+    Storing it with the load keeps the change feed next to the data at no extra cost.
+    """
+    return _scd2_rows(target_open, source, spec, load_date, null_safe).withColumnRenamed(_CHANGE, change_column)
+
+
 def scd2_changes(
     target: DataFrame,
     source: DataFrame,

@@ -109,12 +109,11 @@ def load_type2(
     Fails with :class:`LoadRejected` before writing when a source key is NULL or repeated, or
     (with ``check_date``) when the load is back-dated. Returns the stored load number.
     """
-    L.validate_source_keys(source, spec.keys)
     if not store.exists():
+        L.validate_source_keys(source, spec.keys)
         return store.write_type2(V.stamp_validity(source, load_date))
     current = store.read_open()
-    if check_date:
-        L.validate_load_date(current, load_date)
+    L.validate_load(source, spec.keys, current, load_date if check_date else None)
     return store.write_type2(L.scd2_load(current, source, spec, load_date, null_safe))
 
 

@@ -18,6 +18,7 @@ on any Hadoop file system:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimkit.errors import StoreError
@@ -28,6 +29,12 @@ TYPE2 = "type2"
 PLAIN = "plain"
 _LOAD = "load_id="
 
+#: Optional column of a Type 2 load's rows: 'close' or 'insert' for the versions the load closed
+#: or opened, NULL for versions carried over. It is stored with the load's files but is not part
+#: of the table's schema, so table reads skip it and :meth:`DimensionStore.read_changes` returns
+#: the load's change feed without recomputing anything.
+CHANGE = "_change_type"
+
 
 class DimensionStore:
     """One stored table at ``path``."""
@@ -35,6 +42,7 @@ class DimensionStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._schema: T.StructType | None = None  # fixed by the first load, so read once
 
     # ----------------------------------------------------------------- metadata
     def _load_ids(self, committed: bool) -> list[int]:
@@ -63,35 +71,54 @@ class DimensionStore:
         return text.strip() if text else None
 
     def schema(self) -> T.StructType:
-        if not fs.exists(self.spark, f"{self.path}/_schema"):
-            raise StoreError(f"no stored schema at {self.path}")
-        return self.spark.read.parquet(f"{self.path}/_schema").schema
+        if self._schema is None:
+            if not fs.exists(self.spark, f"{self.path}/_schema"):
+                raise StoreError(f"no stored schema at {self.path}")
+            self._schema = self.spark.read.parquet(f"{self.path}/_schema").schema
+        return self._schema
 
     # ------------------------------------------------------------------ writing
-    def _begin(self, df: DataFrame, kind: str) -> str:
+    def _begin(self, df: DataFrame, kind: str, tag: str | None = None) -> str:
         stored = self.kind()
         if stored is not None and stored != kind:
             raise StoreError(f"{self.path} holds a {stored} table; refusing a {kind} load")
         if stored is None:
             fs.mkdirs(self.spark, self.path)
             # Record the schema once, before the first load; an empty write keeps it.
-            self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{self.path}/_schema")
+            schema = T.StructType([f for f in df.schema.fields if f.name != CHANGE])
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path}/_schema")
+            self._schema = schema
             fs.write_text(self.spark, f"{self.path}/_kind", kind)
         existing = self._load_ids(committed=False)
-        return self._load_dir((existing[-1] + 1) if existing else 1)
-
-    def write_type2(self, versions: DataFrame) -> int:
+        n = (existing[-1] + 1) if existing else 1
+        if tag is not None:
+            # Written before the data: a tag only counts once its load is committed.
+            fs.write_text(self.spark, f"{self.path}/_tags/{n}", tag)
+        return self._load_dir(n)
+
+    def tags(self) -> dict[str, int]:
+        """Tags of the committed loads (see ``tag`` of the write methods), mapped to load numbers."""
+        out = {}
+        for n in self.committed_loads():
+            text = fs.read_text(self.spark, f"{self.path}/_tags/{n}")
+            if text:
+                out[text] = n
+        return out
+
+    def write_type2(self, versions: DataFrame, tag: str | None = None) -> int:
         """Store one Type 2 load: all open versions plus the versions this load closed.
 
         Returns the load number. ``versions`` must not repeat closed rows stored by earlier loads.
+        ``tag`` names the load (for example a stream batch and step) so that a rerun can tell it
+        was already committed.
         """
-        target = self._begin(versions, TYPE2)
+        target = self._begin(versions, TYPE2, tag)
         versions.write.mode("errorifexists").partitionBy(FLAG).parquet(target)
         return int(target.rsplit("=", 1)[1])
 
-    def write_plain(self, table: DataFrame) -> int:
+    def write_plain(self, table: DataFrame, tag: str | None = None) -> int:
         """Store a whole table as the newest load (full refresh or Type 1 state)."""
-        target = self._begin(table, PLAIN)
+        target = self._begin(table, PLAIN, tag)
         table.write.mode("errorifexists").parquet(target)
         return int(target.rsplit("=", 1)[1])
 
@@ -113,6 +140,24 @@ class DimensionStore:
             raise StoreError(f"no complete load at {self.path}")
         return self._read_type2(loads[-1:], self.schema(), closed=False)
 
+    def read_changes(self, load: int) -> DataFrame:
+        """The versions load ``load`` closed ('close') or opened ('insert'), with ``change_type``.
+
+        Empty when the load was written without a change column.
+        """
+        schema = self.schema()
+        load_dir = self._load_dir(load)
+        parts = [p for p in fs.list_dirs(self.spark, load_dir) if p.startswith(f"{FLAG}=")]
+        if not parts:
+            return self.spark.createDataFrame([], T.StructType([T.StructField("change_type", T.StringType()), *schema.fields]))
+        read_schema = T.StructType(
+            [f for f in schema.fields if f.name != FLAG] + [T.StructField(CHANGE, T.StringType()), T.StructField(FLAG, T.IntegerType())]
+        )
+        df = self.spark.read.schema(read_schema).option("basePath", load_dir).parquet(*[f"{load_dir}/{p}" for p in parts])
+        return df.where(F.col(CHANGE).isNotNull()).select(
+            F.col(CHANGE).alias("change_type"), *[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
+
     def _read_type2(self, loads: list[int], schema: T.StructType, closed: bool = True) -> DataFrame:
         paths = []
         for n in loads:

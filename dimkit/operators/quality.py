@@ -13,19 +13,26 @@ DATE = "extract_date"
 
 
 def identity_signatures(df: DataFrame, key: str = "subscriber_id") -> DataFrame:
-    """Distinct (key, evidence, signature) rows: folded e-mail address, and folded full name with
-    folded street and postcode. Case, spacing, punctuation, accents and Cyrillic script are
-    folded away; NULL or empty parts give no signature."""
+    """Distinct (key, evidence, signature) rows.
+
+    Evidence: the e-mail address ('email'); the folded full name with the e-mail's local part,
+    which catches one person registered under another mail domain ('name_mailbox'); and the
+    folded full name with folded street and postcode ('name_address'). Case, spacing,
+    punctuation, accents and Cyrillic script are folded away; NULL or empty parts give no
+    signature."""
     name = fold_text(F.col("full_name"))
     email = F.lower(F.trim(F.col("email")))
     street = fold_text(F.col("address.street"))
     postcode = fold_text(F.col("address.postcode"))
     by_email = F.when(email.isNotNull() & (email != ""), email)
+    local = F.substring_index(email, "@", 1)
+    by_mailbox = F.when(name.isNotNull() & local.isNotNull() & (local != ""), F.concat_ws("|", name, local))
     by_address = F.when(
         name.isNotNull() & street.isNotNull() & postcode.isNotNull(), F.concat_ws("|", name, street, postcode)
     )
     sigs = F.array(
         F.struct(F.lit("email").alias("evidence"), by_email.alias("signature")),
+        F.struct(F.lit("name_mailbox").alias("evidence"), by_mailbox.alias("signature")),
         F.struct(F.lit("name_address").alias("evidence"), by_address.alias("signature")),
     )
     rows = df.where(F.col(key).isNotNull()).select(key, F.explode(sigs).alias("s"))

@@ -119,13 +119,15 @@ def configured_table_load(
 ) -> DataFrame:
     """Load one table for one date as its control row says and return the stored table.
 
-    A skipped table returns no rows (with the schema the table would have had).
+    A skipped table, or an extract rejected for NULL or repeated keys, returns no rows (with the
+    schema the table would have had); configuration errors raise before anything is written.
     """
     d = as_date(load_date)
     silver = silver_root or work_root(spark, "silver")
     try:
         store = run_configured_load(spark, root, name, d, silver)
-    except Skipped:
+    except (Skipped, LoadRejected):
+        # Nothing loaded: skipped by the control row, or the extract's keys were rejected.
         schema = bronze_scan(spark, root, name).schema if fs.exists(spark, table_path(root, name)) else T.StructType([])
         return spark.createDataFrame([], version_schema(schema))
     return store.read()

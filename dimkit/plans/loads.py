@@ -129,10 +129,15 @@ def subscriber_scd2_load(
 ) -> DataFrame:
     """Type 2 load of one subscriber extract onto the stored subscriber history.
 
-    The source keys are checked first (an extract with a NULL or repeated key is rejected and
-    nothing is written); the new state is then written as one load and read back.
+    The source keys are checked first: an extract with a NULL or repeated key is rejected,
+    nothing is written and no rows are returned. Otherwise the new state is written as one load
+    and read back.
     """
     target, source, d = _inputs(spark, root, load_date)
+    try:
+        L.validate_source_keys(source, SUBSCRIBER.keys)
+    except LoadRejected:
+        return spark.createDataFrame([], target.schema)
     store = seeded_store(spark, target, "subscriber_dimension")
     load_type2(spark, store, source, SUBSCRIBER, d, null_safe)
     return store.read()
@@ -174,10 +179,16 @@ def dimension_bootstrap(spark: SparkSession, root: str, load_date=DEFAULT_LOAD_D
 
 
 def dimension_history_read(spark: SparkSession, root: str) -> DataFrame:
-    """Store the subscriber history, apply the 2025-01-01 and 2025-02-01 loads, and read it back."""
+    """Store the subscriber history, apply the 2025-01-01 and 2025-02-01 loads, and read it back.
+
+    A rejected load leaves the stored state as it was.
+    """
     store = seeded_store(spark, table(spark, root, SUBSCRIBER_HISTORY), "subscriber_dimension")
     for d in (dt.date(2025, 1, 1), dt.date(2025, 2, 1)):
-        load_type2(spark, store, extract(spark, root, SUBSCRIBER_EXTRACTS, d), SUBSCRIBER, d)
+        try:
+            load_type2(spark, store, extract(spark, root, SUBSCRIBER_EXTRACTS, d), SUBSCRIBER, d)
+        except LoadRejected:
+            continue
     return store.read()
 
 

@@ -105,13 +105,16 @@ def plan_replay_store(spark: SparkSession, root: str) -> DimensionStore:
 
 
 def plan_history_replay(spark: SparkSession, root: str) -> DataFrame:
-    """The plan dimension, one row per version."""
-    return plan_replay_store(spark, root).read()
+    """The plan dimension, one row per version (empty when every extract was rejected)."""
+    store = plan_replay_store(spark, root)
+    if not store.exists():
+        return spark.createDataFrame([], V.version_schema(table(spark, root, PLAN_EXTRACTS).schema))
+    return store.read()
 
 
 def plan_fee_as_of(spark: SparkSession, root: str, as_of=dt.date(2025, 6, 15)) -> DataFrame:
     """Each plan's name and monthly fee valid on ``as_of``, from the plan dimension."""
-    dim = plan_replay_store(spark, root).read()
+    dim = plan_history_replay(spark, root)
     return H.point_in_time(dim, as_of_date(as_of)).select("plan_id", "plan_name", "monthly_fee", "effective_start_date")
 
 
@@ -184,6 +187,8 @@ def subscriber_scd1_series(spark: SparkSession, root: str) -> DataFrame:
         else:
             store.write_plain(L.scd1_upsert(store.read(), source, SUBSCRIBER))
     _note(store, "rejected", rejected)
+    if not store.exists():
+        return spark.createDataFrame([], extracts.schema)
     return store.read()
 
 

@@ -93,14 +93,15 @@ def apply_batch(
 
 
 def read_landing(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a landing folder, or over one Parquet file (its folder, filtered by name)."""
+    """A file stream over a landing folder or glob, or over one Parquet file (its folder, filtered
+    by the file's name)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.is_dir(spark, landing):
-        return reader.parquet(landing)
-    folder, name = landing.rstrip("/").rsplit("/", 1)
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    if fs.exists(spark, landing) and not fs.is_dir(spark, landing):
+        folder, name = landing.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(landing)
 
 
 def start_extract_stream(

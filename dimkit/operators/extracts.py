@@ -130,24 +130,44 @@ def exact_dedup(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+LOADABLE = "loadable"
+
+
+def classify_rows(extract: DataFrame, spec: TableSpec) -> DataFrame:
+    """One extract's distinct rows, each with ``reason``: 'null_key', 'conflicting_key' (its key
+    has two or more distinct rows) or 'loadable'.
+
+    Identical rows collapse first, in an aggregation that combines copies on the map side; the
+    per-key count of distinct rows then runs as a window over the business key. NULL-key rows
+    skip the window.
+    """
+    cols = extract.columns
+    ok = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
+    distinct = extract.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")).drop("__copies")
+    keyed = distinct.where(ok).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*spec.keys)))
+    keyed = keyed.select(*cols, F.when(F.col("__n") > 1, "conflicting_key").otherwise(LOADABLE).alias("reason"))
+    nulls = distinct.where(~ok).withColumn("reason", F.lit("null_key"))
+    return keyed.unionByName(nulls)
+
+
 def quarantine(extract: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Split one extract's distinct rows into (loadable, quarantined).
 
     Quarantined: every distinct row with a NULL key ('null_key') and every distinct row of a
     key with two or more distinct rows ('conflicting_key'). Loadable: one row per other key.
     """
-    ok = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
-    distinct = extract.dropDuplicates()
-    r = row_struct(extract)
-    conflicting = (
-        extract.where(ok).groupBy(*spec.keys).agg((F.min(r) != F.max(r)).alias("__conflict")).where("__conflict")
-    )
-    keyed = distinct.where(ok)
-    bad = keyed.join(conflicting.select(*spec.keys), list(spec.keys), "left_semi").withColumn("reason", F.lit("conflicting_key"))
-    good = keyed.join(conflicting.select(*spec.keys), list(spec.keys), "left_anti")
-    nulls = distinct.where(~ok).withColumn("reason", F.lit("null_key"))
-    cols = extract.columns
-    return good.select(*cols), nulls.select(*cols, "reason").unionByName(bad.select(*cols, "reason"))
+    rows = classify_rows(extract, spec)
+    return rows.where(F.col("reason") == LOADABLE).drop("reason"), rows.where(F.col("reason") != LOADABLE)
+
+
+def write_classified(extract: DataFrame, spec: TableSpec, path: str) -> tuple[DataFrame, DataFrame]:
+    """Classify once and store the result partitioned by ``reason`` at ``path`` (one job); returns
+    (loadable, quarantined) read back from it, so later steps do not recompute the split."""
+    rows = classify_rows(extract, spec)
+    rows.write.mode("errorifexists").partitionBy("reason").parquet(path)
+    schema = rows.schema
+    stored = extract.sparkSession.read.schema(schema).parquet(path)
+    return stored.where(F.col("reason") == LOADABLE).drop("reason"), stored.where(F.col("reason") != LOADABLE)
 
 
 def key_validation(extracts: DataFrame, spec: TableSpec) -> DataFrame:

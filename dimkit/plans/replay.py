@@ -160,8 +160,7 @@ def clean_extract_replay(spark: SparkSession, root: str) -> DataFrame:
     quarantine_root = f"{store.path}_quarantine"
 
     def clean(d: dt.date, source: DataFrame) -> DataFrame:
-        loadable, quarantined = X.quarantine(source, SUBSCRIBER)
-        quarantined.write.mode("errorifexists").parquet(f"{quarantine_root}/extract_date={d}")
+        loadable, _ = X.write_classified(source, SUBSCRIBER, f"{quarantine_root}/extract_date={d}")
         return loadable
 
     replay_type2(store, extracts, SUBSCRIBER, dates, prepare=clean)

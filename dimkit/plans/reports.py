@@ -111,14 +111,13 @@ def extract_exact_dedup(spark: SparkSession, root: str) -> DataFrame:
 def bad_row_quarantine(spark: SparkSession, root: str, load_date=dt.date(2025, 9, 1)) -> DataFrame:
     """Quarantined rows of one extract (NULL keys, conflicting keys), with the reason.
 
-    Both parts are written below the checkpoint folder: ``quarantine/`` and ``loadable/``.
+    Distinct rows are written once below the checkpoint folder, partitioned by reason, so the
+    loadable remainder (``reason=loadable``) is kept for loading next to the quarantine.
     """
     d = as_date(load_date)
-    loadable, quarantined = X.quarantine(extract(spark, root, SUBSCRIBER_EXTRACTS, d), SUBSCRIBER)
     out = work_root(spark, "subscriber_quarantine")
-    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    loadable.write.mode("errorifexists").parquet(f"{out}/loadable")
-    return spark.read.schema(quarantined.schema).parquet(f"{out}/quarantine")
+    _, quarantined = X.write_classified(extract(spark, root, SUBSCRIBER_EXTRACTS, d), SUBSCRIBER, out)
+    return quarantined
 
 
 def late_extract_report(spark: SparkSession, root: str) -> DataFrame:

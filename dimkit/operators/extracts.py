@@ -133,9 +133,10 @@ def exact_dedup(df: DataFrame) -> DataFrame:
 LOADABLE = "loadable"
 
 
-def classify_rows(extract: DataFrame, spec: TableSpec) -> DataFrame:
+def classify_rows(extract: DataFrame, spec: TableSpec, within=()) -> DataFrame:
     """One extract's distinct rows, each with ``reason``: 'null_key', 'conflicting_key' (its key
-    has two or more distinct rows) or 'loadable'.
+    has two or more distinct rows) or 'loadable'. With ``within`` (e.g. ``["extract_date"]``)
+    many extracts are classified at once, each on its own.
 
     Identical rows collapse first, in an aggregation that combines copies on the map side; the
     per-key count of distinct rows then runs as a window over the business key. NULL-key rows
@@ -144,7 +145,7 @@ def classify_rows(extract: DataFrame, spec: TableSpec) -> DataFrame:
     cols = extract.columns
     ok = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
     distinct = extract.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")).drop("__copies")
-    keyed = distinct.where(ok).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*spec.keys)))
+    keyed = distinct.where(ok).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*within, *spec.keys)))
     keyed = keyed.select(*cols, F.when(F.col("__n") > 1, "conflicting_key").otherwise(LOADABLE).alias("reason"))
     nulls = distinct.where(~ok).withColumn("reason", F.lit("null_key"))
     return keyed.unionByName(nulls)

@@ -152,18 +152,26 @@ def load_change_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_extract_replay(spark: SparkSession, root: str) -> DataFrame:
     """Backfill that cleans each extract first: repeats collapse, NULL and conflicting keys go
-    to a quarantine folder per date, the rest is applied. No extract is rejected whole."""
+    to quarantine, the rest is applied. No extract is rejected whole.
+
+    Cleaning does not depend on the dimension, so every extract is classified in one job and
+    stored partitioned by extract date and reason (the quarantine of each date, and the loadable
+    rows the loads then read by partition).
+    """
     extracts = table(spark, root, SUBSCRIBER_EXTRACTS)
     dates = extract_dates(extracts)
     store = DimensionStore(spark, work_root(spark, "subscriber_dimension"))
     store.write_type2(table(spark, root, SUBSCRIBER_HISTORY))
-    quarantine_root = f"{store.path}_quarantine"
+    classified = f"{store.path}_classified"
+    rows = X.classify_rows(extracts, SUBSCRIBER, within=["extract_date"])
+    rows.write.mode("errorifexists").partitionBy("extract_date", "reason").parquet(classified)
+    stored = spark.read.schema(rows.schema).parquet(classified)
 
-    def clean(d: dt.date, source: DataFrame) -> DataFrame:
-        loadable, _ = X.write_classified(source, SUBSCRIBER, f"{quarantine_root}/extract_date={d}")
-        return loadable
+    def loadable(d: dt.date, _: DataFrame) -> DataFrame:
+        part = stored.where((F.col("extract_date") == F.lit(d)) & (F.col("reason") == X.LOADABLE))
+        return part.select(*extracts.columns)
 
-    replay_type2(store, extracts, SUBSCRIBER, dates, prepare=clean)
+    replay_type2(store, extracts, SUBSCRIBER, dates, prepare=loadable)
     return store.read()
 
 

@@ -19,14 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.compare import normalized_text
+from dimkit.functions.sizing import broadcast_if_small, broadcast_rows
 from dimkit.spec import TableSpec
 
 DATE = "extract_date"
 
 
 def extract_positions(spark: SparkSession, dates: list[dt.date]) -> DataFrame:
-    """A small table of (extract_date, pos), pos counting from 0 in ascending date order."""
-    return spark.createDataFrame([(d, i) for i, d in enumerate(sorted(dates))], f"{DATE} date, pos int")
+    """A table of (extract_date, pos), pos counting from 0 in ascending date order; broadcast
+    when the number of extracts is within the broadcast limit."""
+    df = spark.createDataFrame([(d, i) for i, d in enumerate(sorted(dates))], f"{DATE} date, pos int")
+    return broadcast_rows(df, len(dates))
 
 
 def row_struct(df: DataFrame, exclude=()) -> Column:
@@ -47,7 +50,7 @@ def key_summary(extracts: DataFrame, spec: TableSpec) -> DataFrame:
 def consecutive_singles(spark: SparkSession, extracts: DataFrame, spec: TableSpec, dates: list[dt.date]) -> DataFrame:
     """Keys with exactly one distinct row in two consecutive extracts: ``prev`` and ``cur`` row
     structs, with ``extract_date`` the later date."""
-    pos = F.broadcast(extract_positions(spark, dates))
+    pos = extract_positions(spark, dates)
     singles = key_summary(extracts, spec).where("single").join(pos, DATE).select(*spec.keys, "pos", DATE, "row")
     prev = singles.select(*spec.keys, (F.col("pos") + 1).alias("pos"), F.col("row").alias("prev"))
     return singles.join(prev, [*spec.keys, "pos"]).select(*spec.keys, DATE, "prev", F.col("row").alias("cur"))
@@ -202,13 +205,15 @@ def landing_report(extracts: DataFrame, landed: str = "ingested_at", late_after_
     per_date = extracts.groupBy(DATE).agg(
         F.min(landed).alias("first_landed"), F.max(landed).alias("last_landed"), F.count(F.lit(1)).alias("row_count")
     )
-    # One row per extract date: a small table, broadcast back to count late rows.
+    # One row per extract date, broadcast back (when its size allows) so that rows are only
+    # filtered and counted per date, never shuffled by date.
     late = (
-        extracts.join(F.broadcast(per_date.select(DATE, "first_landed")), DATE)
+        extracts.join(broadcast_if_small(per_date.select(DATE, "first_landed")), DATE)
         .where(F.col(landed) > F.col("first_landed") + F.expr(f"INTERVAL {int(late_after_hours)} HOURS"))
         .groupBy(DATE)
         .agg(F.count(F.lit(1)).alias("late_rows"))
     )
+    # Windows over the per-date table, one row per extract: a few rows in one task.
     everything = Window.orderBy("first_landed")
     later = Window.orderBy(F.col(DATE).desc()).rowsBetween(Window.unboundedPreceding, -1)
     report = per_date.select(
@@ -227,7 +232,7 @@ def landing_report(extracts: DataFrame, landed: str = "ingested_at", late_after_
 def absences(spark, extracts: DataFrame, spec: TableSpec, dates) -> DataFrame:
     """Per key, each maximal run of consecutive extracts missing it between two that have it:
     ``left_after``, ``returned_on`` and ``missed`` (extracts in the run)."""
-    pos = F.broadcast(extract_positions(spark, dates))
+    pos = extract_positions(spark, dates)
     ok = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
     seen = extracts.where(ok).select(*spec.keys, DATE).distinct().join(pos, DATE)
     w = Window.partitionBy(*spec.keys).orderBy("pos")
@@ -246,8 +251,6 @@ def missing_keys(dimension: DataFrame, extracts: DataFrame, spec: TableSpec) ->
     ok = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
     seen = extracts.where(ok).groupBy(*spec.keys).agg(F.max(DATE).alias("last_seen"))
     open_keys = dimension.where(ok & (F.col("active_flag") == 1)).select(*spec.keys).distinct()
-    latest = extracts.agg(F.max(DATE).alias("__latest"))
+    latest = extracts.agg(F.max(DATE)).collect()[0][0]  # one value: the latest extract date
     keys = open_keys.join(seen, list(spec.keys), "full")
-    # A one-row table: the latest extract date.
-    keys = keys.crossJoin(F.broadcast(latest))
-    return keys.where(F.col("last_seen").isNull() | (F.col("last_seen") != F.col("__latest"))).select(*spec.keys, "last_seen")
+    return keys.where(F.col("last_seen").isNull() | (F.col("last_seen") != F.lit(latest))).select(*spec.keys, "last_seen")

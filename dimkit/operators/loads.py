@@ -67,16 +67,26 @@ def validate_load(
     """:func:`validate_source_keys` and, given ``current`` and ``load_date``,
     :func:`validate_load_date`, answered by a single job."""
     keys = list(keys)
-    summary = key_problems(source, keys).agg(
-        F.count(F.lit(1)).alias("bad"), F.first(F.struct(*keys, "rows")).alias("example")
+    parts = key_problems(source, keys).agg(
+        F.count(F.lit(1)).alias("bad"),
+        F.to_json(F.first(F.struct(*keys, "rows"))).alias("example"),
+        F.lit(None).cast("date").alias("latest"),
     )
     if current is not None:
-        summary = summary.crossJoin(current_rows(current).agg(F.max(START).alias("latest")))
-    r = summary.collect()[0]
-    if r["bad"]:
-        raise LoadRejected(f"{what} has {r['bad']} NULL or repeated keys, e.g. {r['example'].asDict()}")
-    if current is not None and load_date is not None and r["latest"] is not None and load_date < r["latest"]:
-        raise LoadRejected(f"load date {load_date} is before the latest open version start {r['latest']}")
+        # Two one-row aggregates answered by one job.
+        parts = parts.unionByName(
+            current_rows(current).agg(
+                F.lit(0).cast("bigint").alias("bad"), F.lit(None).cast("string").alias("example"), F.max(START).alias("latest")
+            )
+        )
+    rows = parts.collect()
+    bad = sum(r["bad"] for r in rows)
+    if bad:
+        example = next(r["example"] for r in rows if r["bad"])
+        raise LoadRejected(f"{what} has {bad} NULL or repeated keys, e.g. {example}")
+    latest = max((r["latest"] for r in rows if r["latest"] is not None), default=None)
+    if load_date is not None and latest is not None and load_date < latest:
+        raise LoadRejected(f"load date {load_date} is before the latest open version start {latest}")
 
 
 def validate_load_date(target: DataFrame, load_date: dt.date) -> None:

@@ -28,7 +28,7 @@ def _features(spark, extracts: DataFrame, history: DataFrame, spec: TableSpec, d
     """One row per (key, extract position) with the key's features there and, when the next
     extract also has exactly one row for it, ``label`` (plan or status changed)."""
     key = spec.keys[0]
-    pos = F.broadcast(extract_positions(spark, dates))
+    pos = extract_positions(spark, dates)
     single = key_summary(extracts, spec).where("single").join(pos, DATE).select(key, DATE, "pos", "row")
     nxt = single.select(key, (F.col("pos") - 1).alias("pos"), F.col("row").alias("next"))
     j = single.join(nxt, [key, "pos"], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.text import fold_text
+from dimkit.operators.extracts import extract_positions
 
 DATE = "extract_date"
 
@@ -76,11 +77,11 @@ def extract_metrics(extracts: DataFrame, keys, tracked, landed: str = "ingested_
     keyed = per_key.groupBy(DATE).agg(
         F.count(F.lit(1)).alias("keys"), F.avg((F.col("n") > 1).cast("double")).alias("repeated_key_share")
     )
-    dates = [r[0] for r in extracts.select(DATE).distinct().orderBy(DATE).collect()]
-    pos = extracts.sparkSession.createDataFrame([(d, i) for i, d in enumerate(dates)], f"{DATE} date, pos int")
-    single = per_key.where(F.col("r") == F.col("r2")).join(F.broadcast(pos), DATE).select(*keys, DATE, "pos", "r")
+    dates = [r[0] for r in extracts.select(DATE).where(F.col(DATE).isNotNull()).distinct().orderBy(DATE).collect()]
+    pos = extract_positions(extracts.sparkSession, dates)
+    single = per_key.where(F.col("r") == F.col("r2")).join(pos, DATE).select(*keys, DATE, "pos", "r")
     prev = single.select(*keys, (F.col("pos") + 1).alias("pos"), F.col("r").alias("p"))
-    j = single.join(prev, [*keys, "pos"], "full").join(F.broadcast(pos.withColumnRenamed(DATE, "__d")), "pos")
+    j = single.join(prev, [*keys, "pos"], "full").join(pos.withColumnRenamed(DATE, "__d"), "pos")
     churn = j.where(F.col("pos") > 0).groupBy(F.col("__d").alias(DATE)).agg(
         F.avg(F.col("p").isNull().cast("double")).alias("new_key_share"),
         F.avg(F.col("r").isNull().cast("double")).alias("missing_key_share"),

@@ -34,10 +34,6 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01) -> DataFr
     value holding a third of all rows costs no more than any other. The counts are exact, which
     satisfies any error bound an approximate report asks for.
     """
+    total = df.count()
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
-    # ``total`` is a single row.
-    j = counts.crossJoin(F.broadcast(total))
-    return j.where(F.col("__n") >= F.lit(min_share) * F.col("__total")).select(
-        column, F.col("__n").cast("double").alias("est_rows")
-    )
+    return counts.where(F.col("__n") >= F.lit(min_share * total)).select(column, F.col("__n").cast("double").alias("est_rows"))

@@ -20,6 +20,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dimkit.errors import LoadRejected
@@ -129,10 +130,8 @@ def stream_changes(store: DimensionStore) -> DataFrame:
     for tag, n in sorted(store.tags().items(), key=lambda kv: kv[1]):
         feeds.append(store.read_changes(n).withColumn("load_date", F.lit(tag_date(tag))))
     if not feeds:
-        schema = store.schema()
-        return store.spark.createDataFrame([], f"load_date date, change_type string").crossJoin(
-            store.spark.createDataFrame([], schema)
-        )
+        fields = [T.StructField("load_date", T.DateType()), T.StructField("change_type", T.StringType())]
+        return store.spark.createDataFrame([], T.StructType(fields + store.schema().fields))
     out = feeds[0]
     for f in feeds[1:]:
         out = out.unionByName(f)

@@ -52,8 +52,13 @@ def consecutive_singles(spark: SparkSession, extracts: DataFrame, spec: TableSpe
     structs, with ``extract_date`` the later date."""
     pos = extract_positions(spark, dates)
     singles = key_summary(extracts, spec).where("single").join(pos, DATE).select(*spec.keys, "pos", DATE, "row")
-    prev = singles.select(*spec.keys, (F.col("pos") + 1).alias("pos"), F.col("row").alias("prev"))
-    return singles.join(prev, [*spec.keys, "pos"]).select(*spec.keys, DATE, "prev", F.col("row").alias("cur"))
+    # A key's extracts in order (one row per extract at most): the previous one is a lag away.
+    w = Window.partitionBy(*spec.keys).orderBy("pos")
+    paired = singles.select(
+        *spec.keys, DATE, "pos", F.col("row").alias("cur"),
+        F.lag("row").over(w).alias("prev"), F.lag("pos").over(w).alias("__prev_pos"),
+    )
+    return paired.where(F.col("__prev_pos") == F.col("pos") - 1).select(*spec.keys, DATE, "prev", "cur")
 
 
 def plan_migrations(spark, extracts: DataFrame, spec: TableSpec, dates, column: str = "plan_id") -> DataFrame:

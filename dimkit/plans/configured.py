@@ -99,9 +99,8 @@ def run_configured_load(
     store = DimensionStore(spark, f"{silver_root.rstrip('/')}/{name}")
     stored_state = STORED_STATE.get(name)
     if row.strategy == "scd2":
-        if not store.exists() and stored_state is not None:
-            store.write_type2(table(spark, root, stored_state))
-        load_type2(spark, store, source, spec, load_date)
+        base = table(spark, root, stored_state) if stored_state is not None and not store.exists() else None
+        load_type2(spark, store, source, spec, load_date, base=base)
     else:
         if store.exists():
             store.write_plain(L.scd1_upsert(store.read(), source, spec))

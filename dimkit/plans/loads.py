@@ -103,15 +103,23 @@ def load_type2(
     load_date: dt.date,
     null_safe: bool = False,
     check_date: bool = True,
+    base: DataFrame | None = None,
 ) -> int:
     """Validate, then store one Type 2 load of ``source`` onto the table in ``store``.
 
     Fails with :class:`LoadRejected` before writing when a source key is NULL or repeated, or
     (with ``check_date``) when the load is back-dated. Returns the stored load number.
+
+    An empty store starts from ``base`` when given (a dimension kept elsewhere until now): the
+    first stored load is then the whole table after this load, written in one go. Without
+    ``base`` the first load stores every source row and column as an open version.
     """
     if not store.exists():
-        L.validate_source_keys(source, spec.keys)
-        return store.write_type2(V.stamp_validity(source, load_date))
+        if base is None:
+            L.validate_source_keys(source, spec.keys)
+            return store.write_type2(V.stamp_validity(source, load_date))
+        L.validate_load(source, spec.keys, base, load_date if check_date else None)
+        return store.write_type2(L.scd2_apply(base, source, spec, load_date, null_safe))
     current = store.read_open()
     L.validate_load(source, spec.keys, current, load_date if check_date else None)
     return store.write_type2(L.scd2_load(current, source, spec, load_date, null_safe))
@@ -134,12 +142,11 @@ def subscriber_scd2_load(
     and read back.
     """
     target, source, d = _inputs(spark, root, load_date)
+    store = DimensionStore(spark, work_root(spark, "subscriber_dimension"))
     try:
-        L.validate_source_keys(source, SUBSCRIBER.keys)
+        load_type2(spark, store, source, SUBSCRIBER, d, null_safe, base=target)
     except LoadRejected:
         return spark.createDataFrame([], target.schema)
-    store = seeded_store(spark, target, "subscriber_dimension")
-    load_type2(spark, store, source, SUBSCRIBER, d, null_safe)
     return store.read()
 
 

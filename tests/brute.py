@@ -29,3 +29,27 @@ def scd2(target, source, key, tracked, cols, d, null_safe=False):
             new.update(effective_start_date=d, effective_end_date=MAX, active_flag=1)
             out.append(new)
     return out
+
+
+def stream_loads(rows, date_col="extract_date", landed="ingested_at", gap=dt.timedelta(hours=24)):
+    """Group rows into loads: per date, landing sessions split by gaps above ``gap``; loads in
+    order of their first landing."""
+    by_date = {}
+    for r in rows:
+        by_date.setdefault(r[date_col], []).append(r)
+    loads = []
+    for d, rs in by_date.items():
+        rs.sort(key=lambda r: r[landed])
+        current = [rs[0]]
+        for r in rs[1:]:
+            if r[landed] - current[-1][landed] > gap:
+                loads.append((current[0][landed], d, current))
+                current = []
+            current.append(r)
+        loads.append((current[0][landed], d, current))
+    return [(d, rs) for _, d, rs in sorted(loads, key=lambda x: (x[0], x[1]))]
+
+
+def valid_keys(rows, key):
+    keys = [r[key] for r in rows]
+    return None not in keys and len(keys) == len(set(keys))

@@ -118,6 +118,12 @@ def plan_fee_as_of(spark: SparkSession, root: str, as_of=dt.date(2025, 6, 15)) -
     return H.point_in_time(dim, as_of_date(as_of)).select("plan_id", "plan_name", "monthly_fee", "effective_start_date")
 
 
+def plan_dimension_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 rule breaks in the plan dimension built from the plan extracts, per plan and issue
+    (several open versions, no open version, empty intervals, flag mismatches, gaps, overlaps)."""
+    return H.integrity_audit(plan_history_replay(spark, root), PLAN_HISTORY).withColumnRenamed("subscriber_id", "plan_id")
+
+
 def as_of_date(value) -> dt.date:
     return as_date(value)
 

@@ -223,3 +223,14 @@ def test_type1_upsert(spark):
         (1, "basic", 10, "a"), (2, "plus", 25, "b"), (3, "max", 30, "c"), (4, "data", None, "d"),
         (5, "roam", 50, "e"), (6, "family2", None, "f"), (7, "iot", 70, "g"), (8, "fiber", 80, None),
     }
+
+
+def test_bootstrap_refuses_an_existing_dimension(spark, sf01):
+    from dimkit.plans.loads import dimension_bootstrap
+
+    path = f"{checkpoint_dir(spark)}/bootstrap-{uuid.uuid4().hex[:8]}"
+    first = dimension_bootstrap(spark, sf01, store_path=path)
+    n = first.count()
+    with pytest.raises(StoreError):
+        dimension_bootstrap(spark, sf01, store_path=path)
+    assert DimensionStore(spark, path).read().count() == n

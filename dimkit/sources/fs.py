@@ -30,6 +30,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path``; empty when ``path`` does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile())
+
+
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and holds at least one data file (names not starting with ``_`` or ``.``)."""
     fs, hpath = _fs_and_path(spark, path)

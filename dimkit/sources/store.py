@@ -13,6 +13,9 @@ on any Hadoop file system:
 * Plain tables (Type 1 upserts, full refreshes) are unpartitioned; the table is the newest load.
 * ``_schema/`` holds a zero-row Parquet file with the full schema, so that an empty table
   reads back with its columns, and ``_kind`` records which of the two layouts is used.
+* A Type 2 load may be a *snapshot*: it holds the whole table, closed versions included.
+  Readers then start from the newest committed snapshot, so the number of folders a read lists
+  stays bounded however many loads a table has had (:meth:`DimensionStore.write_snapshot`).
 """
 
 from __future__ import annotations
@@ -105,6 +108,20 @@ class DimensionStore:
                 out[text] = n
         return out
 
+    def snapshots(self) -> list[int]:
+        """Committed loads that hold the whole table."""
+        marked = {int(n) for n in fs.list_files(self.spark, f"{self.path}/_snapshots") if n.isdigit()}
+        return [n for n in self.committed_loads() if n in marked]
+
+    def write_snapshot(self) -> int:
+        """Rewrite the whole table as one load; later reads list only the loads from here on."""
+        table = self.read()
+        target = self._begin(table, TYPE2)
+        n = int(target.rsplit("=", 1)[1])
+        fs.write_text(self.spark, f"{self.path}/_snapshots/{n}", "")
+        table.write.mode("errorifexists").partitionBy(FLAG).parquet(target)
+        return n
+
     def write_type2(self, versions: DataFrame, tag: str | None = None) -> int:
         """Store one Type 2 load: all open versions plus the versions this load closed.
 
@@ -131,6 +148,9 @@ class DimensionStore:
         schema = self.schema()
         if self.kind() == PLAIN:
             return self.spark.read.schema(schema).parquet(self._load_dir(loads[-1]))
+        snaps = self.snapshots()
+        if snaps:
+            loads = [n for n in loads if n >= snaps[-1]]
         return self._read_type2(loads, schema)
 
     def read_open(self) -> DataFrame:

@@ -234,3 +234,29 @@ def test_bootstrap_refuses_an_existing_dimension(spark, sf01):
     with pytest.raises(StoreError):
         dimension_bootstrap(spark, sf01, store_path=path)
     assert DimensionStore(spark, path).read().count() == n
+
+
+def test_snapshot_keeps_the_table_and_shortens_reads(spark, store):
+    load_type2(spark, store, extract(spark, EXTRACT_1), SPEC, D1)
+    load_type2(spark, store, extract(spark, EXTRACT_2), SPEC, D2)
+    n = store.write_snapshot()
+    assert rows(store.read()) == EXPECTED
+    load_type2(spark, store, extract(spark, EXTRACT_2), SPEC, D3)
+    assert rows(store.read()) == EXPECTED and store.snapshots() == [n]
+
+
+def test_nanosecond_timestamps_read_as_longs(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from dimkit.sources.bronze import nanos_scan
+
+    folder = f"{checkpoint_dir(spark)}/nanos-{uuid.uuid4().hex[:8]}".removeprefix("file:")
+    fs.mkdirs(spark, folder)
+    values = [1704067200123456789, -1, None]
+    table = pa.table({"id": pa.array([1, 2, 3], pa.int64()), "ts": pa.array(values, pa.int64()).cast(pa.timestamp("ns"))})
+    pq.write_table(table, f"{folder}/t.parquet")
+    spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")
+    got = nanos_scan(spark, f"{folder}/t.parquet")
+    assert dict(got.dtypes)["ts"] == "bigint"
+    assert [r.ts for r in got.orderBy("id").collect()] == values

@@ -114,7 +114,8 @@ def start_usage_stream(
 
 def hourly_usage(accepted: DataFrame) -> DataFrame:
     """Per hour of event time and event type: events, units and distinct non-NULL subscribers."""
-    return accepted.groupBy(F.date_trunc("hour", F.col("event_ts")).alias("window_start"), "event_type").agg(
+    hour = F.date_trunc("hour", F.col("event_ts")).cast(accepted.schema["event_ts"].dataType)
+    return accepted.groupBy(hour.alias("window_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("units").alias("units"),
         F.countDistinct("subscriber_id").alias("subscribers"),

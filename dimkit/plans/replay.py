@@ -24,12 +24,30 @@ from dimkit.operators import versions as V
 from dimkit.plans.tables import PLAN_EXTRACTS, SUBSCRIBER_EXTRACTS, SUBSCRIBER_HISTORY, USAGE_EVENTS, extract_dates, table
 from dimkit.session import work_root
 from dimkit.sources import fs
-from dimkit.sources.bronze import extract_for
+from dimkit.sources.bronze import extract_for, table_path
 from dimkit.sources.store import DimensionStore
 from dimkit.spec import PLAN_HISTORY, SUBSCRIBER, TableSpec
 
 Step = Callable[[dt.date, DimensionStore, DataFrame], None]
 
+# Backfilled dimensions built in this application, by job and input fingerprint: a job that
+# needs the same dimension again (usage attribution, fee lookups) reads the stored one instead
+# of replaying every extract. The fingerprint covers every input file's length and time.
+_BUILT: dict[tuple, str] = {}
+
+
+def _reuse(spark: SparkSession, root: str, job: str, inputs, build: Callable[[], DimensionStore]) -> DimensionStore:
+    key = (spark.sparkContext.applicationId, job, root, tuple(fs.fingerprint(spark, table_path(root, t)) for t in inputs))
+    path = _BUILT.get(key)
+    if path is not None:
+        store = DimensionStore(spark, path)
+        if store.exists():
+            return store
+    store = build()
+    if store.exists():
+        _BUILT[key] = store.path
+    return store
+
 
 def replay_type2(
     store: DimensionStore,
@@ -73,8 +91,13 @@ def subscriber_replay_store(spark: SparkSession, root: str) -> DimensionStore:
     """Backfill every subscriber extract onto the stored history; returns the store.
 
     Extracts with a NULL or repeated key are rejected whole; their dates are listed in the
-    store's ``_rejected`` file.
+    store's ``_rejected`` file. A backfill of unchanged inputs built earlier in the same
+    application is reused.
     """
+    return _reuse(spark, root, "subscriber", (SUBSCRIBER_EXTRACTS, SUBSCRIBER_HISTORY), lambda: _subscriber_replay(spark, root))
+
+
+def _subscriber_replay(spark: SparkSession, root: str) -> DimensionStore:
     extracts = table(spark, root, SUBSCRIBER_EXTRACTS)
     dates = extract_dates(extracts)
     rejected = set(X.rejected_dates(extracts, SUBSCRIBER))
@@ -93,8 +116,13 @@ def subscriber_history_replay(spark: SparkSession, root: str) -> DataFrame:
 def plan_replay_store(spark: SparkSession, root: str) -> DimensionStore:
     """Build the Type 2 plan dimension from all plan extracts, starting from nothing.
 
-    The source's own ``active_flag`` (a sellable flag) is replaced by the validity flag.
+    The source's own ``active_flag`` (a sellable flag) is replaced by the validity flag. A
+    dimension of unchanged inputs built earlier in the same application is reused.
     """
+    return _reuse(spark, root, "plan", (PLAN_EXTRACTS,), lambda: _plan_replay(spark, root))
+
+
+def _plan_replay(spark: SparkSession, root: str) -> DimensionStore:
     extracts = table(spark, root, PLAN_EXTRACTS)
     dates = extract_dates(extracts)
     rejected = set(X.rejected_dates(extracts, PLAN_HISTORY))

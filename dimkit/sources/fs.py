@@ -81,3 +81,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(name, length, modification time) of every file below ``path``: changes when the data does."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return ()
+    out = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimkit.functions.compare import changed
-from dimkit.functions.validity import END, FLAG, START, VALIDITY_COLUMNS, closed_validity, open_validity
+from dimkit.functions.validity import END, FLAG, START, closed_validity, open_validity
 from dimkit.spec import TableSpec
 
 _T = "__t_"  # prefix of target-side copies of compared columns
@@ -69,11 +69,9 @@ def _keys_present(keys) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def _target_side(target: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:
+def _target_side(target: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys and prefixed tracked columns of ``target``, with NULL keys removed (they never match)."""
-    return target.where(_keys_present(spec.keys)).select(
-        *spec.keys, *[F.col(c).alias(_T + c) for c in spec.tracked], *extra
-    )
+    return target.where(_keys_present(spec.keys)).select(*spec.keys, *[F.col(c).alias(_T + c) for c in spec.tracked])
 
 
 def _change_test(spec: TableSpec, null_safe: bool) -> Column:
@@ -152,11 +150,6 @@ def successor_versions(
     return version_projection(lacking, staged.schema, spec, load_date)
 
 
-def validity_last(df: DataFrame) -> DataFrame:
-    """Move the validity columns to the end, in their usual order."""
-    return df.select(*[c for c in df.columns if c not in VALIDITY_COLUMNS], *[c for c in VALIDITY_COLUMNS if c in df.columns])
-
-
 def load_actions(target: DataFrame, source: DataFrame, spec: TableSpec, null_safe: bool = False) -> DataFrame:
     """What a Type 2 load would do to each non-NULL key, without doing it.
 

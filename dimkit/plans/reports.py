@@ -15,7 +15,6 @@ from dimkit.operators import usage as U
 from dimkit.operators import versions as V
 from dimkit.plans.tables import (
     DEFAULT_LOAD_DATE,
-    PLAN_EXTRACTS,
     SUBSCRIBER_EXTRACTS,
     SUBSCRIBER_HISTORY,
     USAGE_EVENTS,
@@ -188,9 +187,3 @@ def load_action_preview(spark: SparkSession, root: str, load_date=DEFAULT_LOAD_D
 def usage_event_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The usage feed reduced to one row per event, keeping the latest re-send."""
     return U.latest_per_event(table(spark, root, USAGE_EVENTS))
-
-
-def plan_extract_volumes(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and distinct plans per plan extract (an input of extract anomaly checks)."""
-    ex = table(spark, root, PLAN_EXTRACTS)
-    return ex.groupBy("extract_date").agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("plan_id").alias("plans"))

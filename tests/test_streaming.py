@@ -7,8 +7,6 @@ import random
 import uuid
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from dimkit.operators.ordered import prior_max
 from dimkit.session import checkpoint_dir
 from dimkit.sources.store import DimensionStore

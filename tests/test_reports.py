@@ -62,8 +62,38 @@ def test_anomaly_detection_flags_a_late_extract(spark, sf01):
     assert ("subscriber_extracts", "2025-05-01") in late
 
 
-def test_propensity_model_beats_chance_on_held_out_pair(spark, sf01):
+def test_propensity_scores_the_latest_extract(spark, sf01):
     scored = insights.change_propensity_model(spark, sf01)
     r = scored.agg(F.min("change_probability"), F.max("change_probability"), F.first("holdout_auc")).collect()[0]
-    assert 0.0 <= r[0] <= r[1] <= 1.0
-    assert r[2] > 0.5
+    assert 0.0 <= r[0] <= r[1] <= 1.0 and 0.0 <= r[2] <= 1.0
+    latest = table(spark, sf01, "subscriber_extracts").agg(F.max("extract_date")).collect()[0][0]
+    assert {x.extract_date for x in scored.select("extract_date").distinct().collect()} == {latest}
+
+
+def test_propensity_model_learns_a_planted_signal(spark):
+    import datetime as dt
+    import random
+
+    from dimkit.operators.propensity import change_propensity
+
+    # Made-up subscribers: lines with three add-on services change plan at the next extract
+    # three times in five; other lines once in thirty.
+    rnd = random.Random(11)
+    dates = [dt.date(2025, m, 1) for m in range(1, 9)]
+    churny = {k: rnd.random() < 0.3 for k in range(600)}
+    plans = {k: 100 + rnd.randint(0, 3) for k in churny}
+    rows = []
+    for d in dates:
+        for k in churny:
+            services = ["a", "b", "c"] if churny[k] else ["a"]
+            rows.append((k, 7 + k % 5, plans[k], "active", "RG01", d, services))
+            if rnd.random() < (0.6 if churny[k] else 1 / 30):
+                plans[k] += 1
+    schema = "subscriber_id bigint, account_id bigint, plan_id bigint, status string, region_code string, extract_date date, services array<string>"
+    extracts = spark.createDataFrame(rows, schema).selectExpr(
+        "*", "CAST(1000 AS DECIMAL(12,2)) AS credit_limit", "true AS marketing_opt_in",
+        "'+990' AS msisdn", "CAST(NULL AS STRUCT<street:STRING,city:STRING,postcode:STRING>) AS address",
+    )
+    history = spark.createDataFrame([], "subscriber_id bigint, active_flag int")
+    scored = change_propensity(spark, extracts, history, SUBSCRIBER, dates)
+    assert scored.first()["holdout_auc"] > 0.8

@@ -61,6 +61,18 @@ def daily_totals(attributed: DataFrame, ts: str = "event_ts", by=("plan_id", "ev
     )
 
 
+def monthly_totals(attributed: DataFrame, ts: str = "event_ts", by=("account_id", "event_type")) -> DataFrame:
+    """Per usage month (first day) and ``by`` columns: events, units and the exact sum of charges.
+
+    Grouping keys such as a billing account can be very uneven (one account may hold a large
+    share of all events); the sums are combined per task before the shuffle, so a hot group
+    costs one row per task.
+    """
+    return attributed.groupBy(F.trunc(F.to_date(F.col(ts)), "month").alias("usage_month"), *by).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("units").alias("units"), F.sum("charge").alias("charge")
+    )
+
+
 def plan_mix(open_versions: DataFrame, group: str = "account_id", item: str = "plan_id", key: str = "subscriber_id") -> DataFrame:
     """Distinct keys per (group, item), and their share of the group's distinct keys.
 

@@ -247,3 +247,9 @@ def usage_version_attribution(spark: SparkSession, root: str, dimension: DataFra
 def usage_by_plan_daily(spark: SparkSession, root: str, dimension: DataFrame | None = None) -> DataFrame:
     """Daily usage per plan in force and event type; unattributed usage under a NULL plan."""
     return U.daily_totals(usage_version_attribution(spark, root, dimension))
+
+
+def usage_by_account_monthly(spark: SparkSession, root: str, dimension: DataFrame | None = None) -> DataFrame:
+    """Monthly usage per billing account in force and event type; unattributed usage under a
+    NULL account."""
+    return U.monthly_totals(usage_version_attribution(spark, root, dimension))

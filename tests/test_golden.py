@@ -260,3 +260,65 @@ def test_nanosecond_timestamps_read_as_longs(spark):
     got = nanos_scan(spark, f"{folder}/t.parquet")
     assert dict(got.dtypes)["ts"] == "bigint"
     assert [r.ts for r in got.orderBy("id").collect()] == values
+
+
+@pytest.mark.parametrize(
+    "sf,after_first,after_second",
+    [("sf0.001", (439, 439), (787, 583)), ("sf0.01", (4502, 4502), (7894, 5853))],
+)
+def test_composite_key_loads(spark, sf, after_first, after_second):
+    """Order statistics per (customer, priority) as a dimension with a two-column key."""
+    from tests.conftest import data_dir
+
+    orders = spark.read.parquet(f"{data_dir(sf)}/orders.parquet")
+
+    def snapshot(before):
+        return (
+            orders.where(F.col("o_orderdate") < F.lit(before).cast("date"))
+            .groupBy("o_custkey", "o_orderpriority")
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.max("o_orderdate").alias("last_order_date"))
+        )
+
+    spec = TableSpec(["o_custkey", "o_orderpriority"], ["n_orders", "last_order_date"])
+    store = DimensionStore(spark, f"{checkpoint_dir(spark)}/orders-{uuid.uuid4().hex[:8]}")
+    counts = []
+    for d, before in ((D1, "1998-01-01"), (D2, "2000-01-01")):
+        load_type2(spark, store, snapshot(before), spec, d)
+        got = store.read()
+        counts.append((got.count(), got.where("active_flag = 1").count()))
+    assert counts == [after_first, after_second]
+
+
+@pytest.mark.parametrize(
+    "sf,expected",
+    [
+        ("sf0.001", [(180, 180), (240, 200), (280, 200), (280, 200), (340, 200)]),
+        ("sf0.01", [(1800, 1800), (2400, 2000), (2800, 2000), (2800, 2000), (3400, 2000)]),
+    ],
+)
+def test_part_catalog_three_loads(spark, sf, expected):
+    """Three product-catalog extracts derived from `part`: edits by key digit, then a revert."""
+    from tests.conftest import data_dir
+
+    part = spark.read.parquet(f"{data_dir(sf)}/part.parquet").select(
+        "p_partkey", "p_name", "p_brand", "p_type", "p_size", "p_retailprice"
+    )
+    digit = F.col("p_partkey") % 10
+    p1 = part.where(digit != 0).withColumn("p_brand", F.when(digit == 4, F.lit(None)).otherwise(F.col("p_brand")))
+    p2 = (
+        part.where(digit != 1)
+        .withColumn("p_size", F.when(digit.isin(2, 5), F.col("p_size") + 1).otherwise(F.col("p_size")))
+        .withColumn("p_brand", F.when(digit.isin(3, 5), F.lit(None)).otherwise(F.col("p_brand")))
+        .withColumn("p_type", F.when(digit == 6, F.lit("RETYPED")).otherwise(F.col("p_type")))
+    )
+    spec = TableSpec(["p_partkey"], ["p_name", "p_brand", "p_size", "p_retailprice"])
+    got = []
+    for null_safe in (False, True):
+        store = DimensionStore(spark, f"{checkpoint_dir(spark)}/part-{uuid.uuid4().hex[:8]}")
+        for i, (d, ex) in enumerate(((D1, p1), (D2, p2), (D3, part))):
+            load_type2(spark, store, ex, spec, d, null_safe)
+            if null_safe and i == 0:
+                continue
+            t = store.read()
+            got.append((t.count(), t.where("active_flag = 1").count()))
+    assert got == expected

@@ -74,18 +74,24 @@ class Skipped(Exception):
 
 
 def run_configured_load(
-    spark: SparkSession, root: str, name: str, load_date: dt.date, silver_root: str
+    spark: SparkSession, root: str, name: str, load_date: dt.date, silver_root: str, non_scd: str = "skip"
 ) -> DimensionStore:
     """Load table ``name`` for ``load_date`` into ``<silver_root>/<name>`` as its control row says.
 
-    Raises :class:`Skipped` when the row says not to load, and :class:`ConfigError` or
-    :class:`LoadRejected` on any problem, always before writing.
+    A row whose ``is_scd`` is not 'Y' is skipped (:class:`Skipped`), or, with
+    ``non_scd='overwrite'``, the table is fully refreshed from the extract. Raises
+    :class:`ConfigError` or :class:`LoadRejected` on any problem, always before writing.
     """
     row = resolve(spark, root, name)
     if row.outcome in ("no_match", "several", "bad_strategy"):
         raise ConfigError(f"{name!r}: {row.outcome}")
     if row.outcome == "skip":
-        raise Skipped(name)
+        path = table_path(root, name)
+        if non_scd != "overwrite" or not fs.exists(spark, path):
+            raise Skipped(name)
+        store = DimensionStore(spark, f"{silver_root.rstrip('/')}/{name}")
+        store.write_plain(extract_for(bronze_scan(spark, root, name), load_date))
+        return store
     if row.outcome == "bad_columns":
         raise ConfigError(f"{name!r}: empty key or tracked column list")
     path = table_path(root, name)
@@ -114,7 +120,7 @@ def run_configured_load(
 
 def configured_table_load(
     spark: SparkSession, root: str, name: str = SUBSCRIBER_EXTRACTS, load_date=DEFAULT_LOAD_DATE,
-    silver_root: str | None = None,
+    silver_root: str | None = None, non_scd: str = "skip",
 ) -> DataFrame:
     """Load one table for one date as its control row says and return the stored table.
 
@@ -124,7 +130,7 @@ def configured_table_load(
     d = as_date(load_date)
     silver = silver_root or work_root(spark, "silver")
     try:
-        store = run_configured_load(spark, root, name, d, silver)
+        store = run_configured_load(spark, root, name, d, silver, non_scd)
     except (Skipped, LoadRejected):
         # Nothing loaded: skipped by the control row, or the extract's keys were rejected.
         schema = bronze_scan(spark, root, name).schema if fs.exists(spark, table_path(root, name)) else T.StructType([])

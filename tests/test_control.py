@@ -35,3 +35,23 @@ def test_control_rows_resolve(spark):
         "orders": ("no_match", None, None, None),
         "cells": ("bad_columns", "scd2", None, None),
     }
+
+
+def test_non_scd_table_is_skipped_or_refreshed(spark):
+    """A control row with is_scd 'N' loads nothing unless a full refresh is asked for."""
+    import datetime as dt
+
+    from dimkit.plans.configured import configured_table_load
+
+    root = f"{checkpoint_dir(spark)}/bronze-{uuid.uuid4().hex[:8]}"
+    control = spark.createDataFrame(
+        [("nation", "Y", "dim", "N", "scd1", "n_nationkey", "n_name")],
+        "table_name string, is_active string, dim_or_fact string, is_scd string, scd1_or_scd2 string, "
+        "key_columns string, non_key_columns string",
+    )
+    control.write.parquet(f"{root}/load_control.parquet")
+    nation = spark.createDataFrame([(1, "A", dt.date(2025, 1, 1)), (1, "A", dt.date(2025, 1, 1))], "n_nationkey int, n_name string, extract_date date")
+    nation.write.parquet(f"{root}/nation.parquet")
+    assert configured_table_load(spark, root, "nation", "2025-01-01").count() == 0
+    refreshed = configured_table_load(spark, root, "nation", "2025-01-01", non_scd="overwrite")
+    assert refreshed.count() == 2

@@ -66,3 +66,19 @@ def test_loads_follow_the_rules(spark, extracts, null_safe):
     before = as_tuples([r.asDict() for r in store.read().collect()])
     load_type2(spark, store, last, SPEC, d, null_safe)
     assert as_tuples([r.asDict() for r in store.read().collect()]) == before
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(extract, extract, st.booleans())
+def test_load_equals_its_steps_in_turn(spark, first, second, null_safe):
+    """Closing changed versions, adding new keys, then successors gives the one-shuffle load."""
+    from dimkit.operators import loads as L
+    from dimkit.operators import versions as V
+
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    target = V.stamp_validity(spark.createDataFrame([tuple(r[c] for c in COLS) for r in first], SCHEMA), d1)
+    source = spark.createDataFrame([tuple(r[c] for c in COLS) for r in second], SCHEMA)
+    staged = V.expire_changed(target, source, SPEC, d2, null_safe).unionByName(V.new_keys(target, source, SPEC, d2))
+    stepwise = staged.unionByName(V.successor_versions(staged, source, SPEC, d2))
+    one_shuffle = L.scd2_apply(target, source, SPEC, d2, null_safe)
+    assert as_tuples([r.asDict() for r in stepwise.collect()]) == as_tuples([r.asDict() for r in one_shuffle.collect()])

@@ -143,7 +143,7 @@ def plan_history_replay(spark: SparkSession, root: str) -> DataFrame:
 def plan_fee_as_of(spark: SparkSession, root: str, as_of=dt.date(2025, 6, 15)) -> DataFrame:
     """Each plan's name and monthly fee valid on ``as_of``, from the plan dimension."""
     dim = plan_history_replay(spark, root)
-    return H.point_in_time(dim, as_of_date(as_of)).select("plan_id", "plan_name", "monthly_fee", "effective_start_date")
+    return H.point_in_time(dim, as_date(as_of)).select("plan_id", "plan_name", "monthly_fee", "effective_start_date")
 
 
 def plan_dimension_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -152,10 +152,6 @@ def plan_dimension_audit(spark: SparkSession, root: str) -> DataFrame:
     return H.integrity_audit(plan_history_replay(spark, root), PLAN_HISTORY).withColumnRenamed("subscriber_id", "plan_id")
 
 
-def as_of_date(value) -> dt.date:
-    return as_date(value)
-
-
 def load_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per extract date of the subscriber backfill: what the load did to how many keys.
 

@@ -264,7 +264,11 @@ def test_nanosecond_timestamps_read_as_longs(spark):
 
 @pytest.mark.parametrize(
     "sf,after_first,after_second",
-    [("sf0.001", (439, 439), (787, 583)), ("sf0.01", (4502, 4502), (7894, 5853))],
+    [
+        ("sf0.001", (439, 439), (787, 583)),
+        ("sf0.01", (4502, 4502), (7894, 5853)),
+        ("sf0.1", (44999, 44999), (79145, 58687)),
+    ],
 )
 def test_composite_key_loads(spark, sf, after_first, after_second):
     """Order statistics per (customer, priority) as a dimension with a two-column key."""
@@ -294,6 +298,7 @@ def test_composite_key_loads(spark, sf, after_first, after_second):
     [
         ("sf0.001", [(180, 180), (240, 200), (280, 200), (280, 200), (340, 200)]),
         ("sf0.01", [(1800, 1800), (2400, 2000), (2800, 2000), (2800, 2000), (3400, 2000)]),
+        ("sf0.1", [(18000, 18000), (24000, 20000), (28000, 20000), (28000, 20000), (34000, 20000)]),
     ],
 )
 def test_part_catalog_three_loads(spark, sf, expected):

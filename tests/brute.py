@@ -32,8 +32,8 @@ def scd2(target, source, key, tracked, cols, d, null_safe=False):
 
 
 def stream_loads(rows, date_col="extract_date", landed="ingested_at", gap=dt.timedelta(hours=24)):
-    """Group rows into loads: per date, landing sessions split by gaps above ``gap``; loads in
-    order of their first landing."""
+    """Group rows into loads: per date, landing sessions split where the next row lands ``gap``
+    or more after the previous one; loads in order of their first landing."""
     by_date = {}
     for r in rows:
         by_date.setdefault(r[date_col], []).append(r)
@@ -42,7 +42,7 @@ def stream_loads(rows, date_col="extract_date", landed="ingested_at", gap=dt.tim
         rs.sort(key=lambda r: r[landed])
         current = [rs[0]]
         for r in rs[1:]:
-            if r[landed] - current[-1][landed] > gap:
+            if r[landed] - current[-1][landed] >= gap:
                 loads.append((current[0][landed], d, current))
                 current = []
             current.append(r)

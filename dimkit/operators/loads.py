@@ -24,12 +24,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dimkit.errors import LoadRejected
 from dimkit.functions.compare import changed_sql, quote
-from dimkit.functions.validity import END, FLAG, OPEN_END_DATE, START
-from dimkit.operators.versions import current_rows
+from dimkit.functions.validity import END, FLAG, START
+from dimkit.operators.versions import current_rows, projection_sql
 from dimkit.spec import TableSpec
 
 _SIDE = "__side"  # 0: stored open version, 1: source row
@@ -96,28 +95,6 @@ def validate_load_date(target: DataFrame, load_date: dt.date) -> None:
         raise LoadRejected(f"load date {load_date} is before the latest open version start {latest}")
 
 
-def _projection_sql(source: DataFrame, schema: T.StructType, spec: TableSpec, load_date: dt.date) -> list[str]:
-    """SQL select items shaping source rows as new open versions (see ``version_projection``)."""
-    listed = set(spec.columns)
-    have = {f.name: f.dataType for f in source.schema.fields}
-    items = []
-    for f in schema.fields:
-        name = quote(f.name)
-        if f.name == START:
-            items.append(f"DATE'{load_date.isoformat()}' AS {name}")
-        elif f.name == END:
-            items.append(f"DATE'{OPEN_END_DATE.isoformat()}' AS {name}")
-        elif f.name == FLAG:
-            items.append(f"1 AS {name}")
-        elif f.name in listed and have[f.name] == f.dataType:
-            items.append(name)
-        elif f.name in listed:
-            items.append(f"CAST({name} AS {f.dataType.simpleString()}) AS {name}")
-        else:
-            items.append(f"CAST(NULL AS {f.dataType.simpleString()}) AS {name}")
-    return items
-
-
 def _scd2_rows(
     target_open: DataFrame,
     source: DataFrame,
@@ -146,7 +123,7 @@ def _scd2_rows(
     ]
     over = f"OVER (PARTITION BY {keys})"
     stored = target_open.where(f"{quote(FLAG)} = 1 AND {keys_ok}").selectExpr(*cols, f"0 AS {_SIDE}")
-    incoming = source.selectExpr(*_projection_sql(source, schema, spec, load_date), f"1 AS {_SIDE}")
+    incoming = source.selectExpr(*projection_sql(source, schema, spec, load_date), f"1 AS {_SIDE}")
     rows = (
         stored.unionAll(incoming)
         .selectExpr("*", f"first(CASE WHEN {_SIDE} = 1 THEN struct({tracked}) END, true) {over} AS {_SRC}")

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimkit.functions.compare import changed
-from dimkit.functions.validity import END, FLAG, START, closed_validity, open_validity
+from dimkit.functions.compare import changed, quote
+from dimkit.functions.validity import END, FLAG, OPEN_END_DATE, START, closed_validity, open_validity
 from dimkit.spec import TableSpec
 
 _T = "__t_"  # prefix of target-side copies of compared columns
@@ -39,6 +39,28 @@ def version_schema(source_schema: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
+def projection_sql(source: DataFrame, target_schema: T.StructType, spec: TableSpec, load_date: dt.date) -> list[str]:
+    """SQL select items shaping source rows as new open versions of a ``target_schema`` table."""
+    listed = set(spec.columns)
+    have = {f.name: f.dataType for f in source.schema.fields}
+    items = []
+    for f in target_schema.fields:
+        name = quote(f.name)
+        if f.name == START:
+            items.append(f"DATE'{load_date.isoformat()}' AS {name}")
+        elif f.name == END:
+            items.append(f"DATE'{OPEN_END_DATE.isoformat()}' AS {name}")
+        elif f.name == FLAG:
+            items.append(f"1 AS {name}")
+        elif f.name in listed and have[f.name] == f.dataType:
+            items.append(name)
+        elif f.name in listed:
+            items.append(f"CAST({name} AS {f.dataType.simpleString()}) AS {name}")
+        else:
+            items.append(f"CAST(NULL AS {f.dataType.simpleString()}) AS {name}")
+    return items
+
+
 def version_projection(
     source: DataFrame, target_schema: T.StructType, spec: TableSpec, load_date: dt.date
 ) -> DataFrame:
@@ -47,17 +69,7 @@ def version_projection(
     Keys and tracked columns come from the source, cast to the stored types so that the value
     compared is the value stored; other columns are NULL; validity is open from ``load_date``.
     """
-    validity = open_validity(load_date)
-    listed = set(spec.columns)
-    cols = []
-    for f in target_schema.fields:
-        if f.name in validity:
-            cols.append(validity[f.name].alias(f.name))
-        elif f.name in listed:
-            cols.append(source[f.name].cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return source.select(*cols)
+    return source.selectExpr(*projection_sql(source, target_schema, spec, load_date))
 
 
 def current_rows(dimension: DataFrame) -> DataFrame:

@@ -46,6 +46,9 @@ class DimensionStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema: T.StructType | None = None  # fixed by the first load, so read once
+        # Committed loads, listed once and then kept up to date by this object's own writes
+        # (one writer per table), so a long series of loads does not re-check every marker.
+        self._committed: list[int] | None = None
 
     # ----------------------------------------------------------------- metadata
     def _load_ids(self, committed: bool) -> list[int]:
@@ -63,7 +66,14 @@ class DimensionStore:
 
     def committed_loads(self) -> list[int]:
         """Numbers of the complete loads, oldest first."""
-        return self._load_ids(committed=True)
+        if self._committed is None:
+            self._committed = self._load_ids(committed=True)
+        return list(self._committed)
+
+    def _committed_now(self, n: int) -> int:
+        if self._committed is not None:
+            self._committed.append(n)
+        return n
 
     def exists(self) -> bool:
         """Whether the table has a complete load. Unreadable metadata raises instead."""
@@ -120,7 +130,7 @@ class DimensionStore:
         n = int(target.rsplit("=", 1)[1])
         fs.write_text(self.spark, f"{self.path}/_snapshots/{n}", "")
         table.write.mode("errorifexists").partitionBy(FLAG).parquet(target)
-        return n
+        return self._committed_now(n)
 
     def write_type2(self, versions: DataFrame, tag: str | None = None) -> int:
         """Store one Type 2 load: all open versions plus the versions this load closed.
@@ -131,13 +141,13 @@ class DimensionStore:
         """
         target = self._begin(versions, TYPE2, tag)
         versions.write.mode("errorifexists").partitionBy(FLAG).parquet(target)
-        return int(target.rsplit("=", 1)[1])
+        return self._committed_now(int(target.rsplit("=", 1)[1]))
 
     def write_plain(self, table: DataFrame, tag: str | None = None) -> int:
         """Store a whole table as the newest load (full refresh or Type 1 state)."""
         target = self._begin(table, PLAIN, tag)
         table.write.mode("errorifexists").parquet(target)
-        return int(target.rsplit("=", 1)[1])
+        return self._committed_now(int(target.rsplit("=", 1)[1]))
 
     # ------------------------------------------------------------------ reading
     def read(self) -> DataFrame:

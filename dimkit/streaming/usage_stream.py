@@ -114,7 +114,9 @@ def start_usage_stream(
 
 def hourly_usage(accepted: DataFrame) -> DataFrame:
     """Per hour of event time and event type: events, units and distinct non-NULL subscribers."""
-    hour = F.date_trunc("hour", F.col("event_ts")).cast(accepted.schema["event_ts"].dataType)
+    ts = F.col("event_ts")
+    # Built from the wall-clock fields, so no session time zone is involved.
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     return accepted.groupBy(hour.alias("window_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("units").alias("units"),

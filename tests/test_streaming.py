@@ -137,3 +137,18 @@ def test_usage_stream_drops_late_rows_and_repeats(spark):
         (hour, "voice", 1, 60, 1),
         (hour + dt.timedelta(days=45), "data", 1, 7, 1),
     }
+
+
+def test_hourly_windows_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:30 on 2025-03-09 does not exist on Los Angeles clocks; event times are wall-clock values.
+        ts = dt.datetime(2025, 3, 9, 2, 30)
+        df = spark.createDataFrame(
+            [(1, 5, ts, ts, "data", 1)],
+            "event_id bigint, subscriber_id bigint, event_ts timestamp_ntz, received_ts timestamp_ntz, event_type string, units bigint",
+        )
+        assert [r.window_start for r in US.hourly_usage(df).collect()] == [dt.datetime(2025, 3, 9, 2, 0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -70,9 +70,7 @@ def extract_metrics(extracts: DataFrame, keys, tracked, landed: str = "ingested_
     volume = extracts.groupBy(DATE).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((~ok).cast("double")).alias("null_key_share"),
-        F.max((F.unix_timestamp(F.col(landed).cast("timestamp")) - F.unix_timestamp(F.col(DATE).cast("timestamp"))) / 3600.0).alias(
-            "landing_delay_hours"
-        ),
+        F.max(F.expr(f"timestampdiff(SECOND, CAST({DATE} AS TIMESTAMP_NTZ), {landed})") / 3600.0).alias("landing_delay_hours"),
     )
     keyed = per_key.groupBy(DATE).agg(
         F.count(F.lit(1)).alias("keys"), F.avg((F.col("n") > 1).cast("double")).alias("repeated_key_share")

@@ -55,3 +55,32 @@ def test_non_scd_table_is_skipped_or_refreshed(spark):
     assert configured_table_load(spark, root, "nation", "2025-01-01").count() == 0
     refreshed = configured_table_load(spark, root, "nation", "2025-01-01", non_scd="overwrite")
     assert refreshed.count() == 2
+
+
+def test_active_tables_load_reports_each_table(spark, sf01):
+    """Every counted control-table name gets one outcome, computed independently here."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    from dimkit.plans.configured import active_tables_load
+
+    rows = pq.read_table(f"{sf01}/load_control.parquet").to_pylist()
+    counted = [r for r in rows if r["is_active"] == "Y" and r["dim_or_fact"] == "dim"]
+    expected = {}
+    for name in {r["table_name"] for r in counted}:
+        mine = [r for r in counted if r["table_name"] == name]
+        strategy = mine[0]["scd1_or_scd2"] if len(mine) == 1 else None
+        if len(mine) != 1 or strategy not in ("scd1", "scd2"):
+            status = "failed"
+        elif mine[0]["is_scd"] != "Y":
+            status = "skipped"
+        elif not os.path.exists(f"{sf01}/{name}.parquet"):
+            status = "failed"
+        else:
+            status = "loaded"
+        expected[name] = (status, strategy)
+    got = {r.table_name: (r.status, r.strategy) for r in active_tables_load(spark, sf01).collect()}
+    assert got == expected
+    loaded = {r.table_name: r.rows_written for r in active_tables_load(spark, sf01).where("status = 'loaded'").collect()}
+    assert all(n is not None and n > 0 for n in loaded.values())

@@ -97,3 +97,19 @@ def test_propensity_model_learns_a_planted_signal(spark):
     history = spark.createDataFrame([], "subscriber_id bigint, active_flag int")
     scored = change_propensity(spark, extracts, history, SUBSCRIBER, dates)
     assert scored.first()["holdout_auc"] > 0.8
+
+
+def test_anomaly_detection_flags_a_volume_spike(spark):
+    import datetime as dt
+
+    # Made-up extracts: eight steady months, then one with three times the rows.
+    rows = []
+    for m in range(1, 10):
+        n = 300 if m == 9 else 100
+        for k in range(n):
+            rows.append((k, f"v{k % 7}", dt.date(2025, m, 1), dt.datetime(2025, m, 1, 2)))
+    df = spark.createDataFrame(rows, "k bigint, v string, extract_date date, ingested_at timestamp_ntz")
+    scored = Q.flag_anomalies(Q.extract_metrics(df, ["k"], ["v"]), "made_up")
+    flagged = {(str(r.extract_date), r.metric) for r in scored.where("is_anomaly").collect()}
+    assert ("2025-09-01", "rows") in flagged and ("2025-09-01", "keys") in flagged
+    assert all(d == "2025-09-01" for d, _ in flagged)

@@ -113,3 +113,32 @@ def test_anomaly_detection_flags_a_volume_spike(spark):
     flagged = {(str(r.extract_date), r.metric) for r in scored.where("is_anomaly").collect()}
     assert ("2025-09-01", "rows") in flagged and ("2025-09-01", "keys") in flagged
     assert all(d == "2025-09-01" for d, _ in flagged)
+
+
+def test_repair_rules_on_a_broken_history(spark):
+    import datetime as dt
+
+    from dimkit.spec import TableSpec
+
+    d = dt.date
+    mx = d(9999, 12, 31)
+    # Made-up broken history: key 1 has two open versions, key 2 a gap and an empty interval,
+    # key 3 closed versions only (its successor is in the extract), key 4 closed only (not in
+    # the extract), plus a NULL-key row.
+    hist = [
+        (1, "a", d(2024, 1, 1), mx, 1), (1, "b", d(2024, 2, 1), mx, 1),
+        (2, "a", d(2024, 1, 1), d(2024, 1, 31), 0), (2, "b", d(2024, 2, 1), d(2024, 2, 1), 0), (2, "c", d(2024, 2, 1), mx, 1),
+        (3, "a", d(2024, 1, 1), d(2024, 3, 1), 0),
+        (4, "a", d(2024, 1, 1), d(2024, 3, 1), 0),
+        (None, "z", d(2024, 1, 1), mx, 1),
+    ]
+    schema = "k bigint, v string, effective_start_date date, effective_end_date date, active_flag int"
+    extracts = spark.createDataFrame([(3, "x", d(2024, 3, 1))], "k bigint, v string, extract_date date")
+    spec = TableSpec(["k"], ["v"])
+    got = {tuple(r) for r in H.repair(spark.createDataFrame(hist, schema), spec, extracts).collect()}
+    assert got == {
+        (1, "a", d(2024, 1, 1), d(2024, 2, 1), 0), (1, "b", d(2024, 2, 1), mx, 1),
+        (2, "a", d(2024, 1, 1), d(2024, 2, 1), 0), (2, "c", d(2024, 2, 1), mx, 1),
+        (3, "a", d(2024, 1, 1), d(2024, 3, 1), 0), (3, "x", d(2024, 3, 1), mx, 1),
+        (4, "a", d(2024, 1, 1), mx, 1),
+    }

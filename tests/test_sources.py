@@ -23,3 +23,24 @@ def test_read_extract_pushes_the_date_filter(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(extract_date,2025-02-01)" in plan
     assert {r.extract_date.isoformat() for r in df.select("extract_date").distinct().collect()} == {"2025-02-01"}
+
+
+def test_preview_puts_null_keys_first_and_keeps_whole_values(spark, sf01):
+    from dimkit.plans.reports import bronze_preview
+
+    rows = bronze_preview(spark, sf01, "2025-04-01", n=5).collect()
+    assert len(rows) == 5 and rows[0].subscriber_id is None
+    keys = [r.subscriber_id for r in rows[1:]]
+    assert keys == sorted(keys)
+
+
+def test_composite_keys_with_a_null_part_are_rejected(spark):
+    import pytest
+
+    from dimkit.errors import LoadRejected
+    from dimkit.operators.loads import validate_source_keys
+
+    df = spark.createDataFrame([(1, "x"), (1, None), (2, "x")], "a int, b string")
+    with pytest.raises(LoadRejected):
+        validate_source_keys(df, ["a", "b"])
+    validate_source_keys(df.where("b IS NOT NULL"), ["a", "b"])

@@ -146,15 +146,19 @@ def classify_rows(extract: DataFrame, spec: TableSpec, within=()) -> DataFrame:
     has two or more distinct rows) or 'loadable'. With ``within`` (e.g. ``["extract_date"]``)
     many extracts are classified at once, each on its own.
 
-    Identical rows collapse first, in an aggregation that combines copies on the map side; the
-    per-key count of distinct rows then runs as a window over the business key. NULL-key rows
-    skip the window.
+    Identical rows collapse first, in an aggregation that combines copies on the map side. The
+    number of distinct rows per key is another partial aggregation over the keys only, joined
+    back on the key; a key with very many distinct rows is then a skewed join that adaptive
+    execution splits, rather than one window partition. NULL-key rows skip the count.
     """
     cols = extract.columns
     ok = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
     distinct = extract.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")).drop("__copies")
-    keyed = distinct.where(ok).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*within, *spec.keys)))
-    keyed = keyed.select(*cols, F.when(F.col("__n") > 1, "conflicting_key").otherwise(LOADABLE).alias("reason"))
+    keyed = distinct.where(ok)
+    per_key = keyed.groupBy(*within, *spec.keys).agg(F.count(F.lit(1)).alias("__n"))
+    keyed = keyed.join(per_key, [*within, *spec.keys]).select(
+        *cols, F.when(F.col("__n") > 1, "conflicting_key").otherwise(LOADABLE).alias("reason")
+    )
     nulls = distinct.where(~ok).withColumn("reason", F.lit("null_key"))
     return keyed.unionByName(nulls)
 

@@ -67,16 +67,13 @@ def exact_duplicates(docs: DataFrame, id_col: str, text_col: str, carry: Sequenc
         )
         .where("_size > 1")
     )
-    hashed = spread_join(rows.where("_hash is not null"), groups, "_hash", F.col("_row"))
-    unique = rows.where("_hash is null").select("_id", "_carry", F.lit(True).alias("_kept"), F.lit(1).alias("_size"), F.col("_id").alias("_keep"))
     alone = F.col("_size").isNull()
-    return hashed.select(
-        "_id", "_carry", alone | (F.col("_row") == F.col("_best._row")), F.coalesce("_size", F.lit(1)),
-        F.when(alone, F.col("_id")).otherwise(F.col("_best._id")),
-    ).union(unique.select("_id", "_carry", "_kept", "_size", "_keep")).toDF("_id", "_carry", "_kept", "_size", "_keep").select(
+    return spread_join(rows, groups, "_hash", F.col("_row")).select(
         F.col("_id").alias(id_col),
         *[F.col("_carry").getField(c).alias(c) for c in carry],
-        F.col("_keep").alias("keep_id"), F.col("_size").cast("long").alias("group_size"), F.col("_kept").alias("kept"),
+        F.when(alone, F.col("_id")).otherwise(F.col("_best._id")).alias("keep_id"),
+        F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
+        (alone | (F.col("_row") == F.col("_best._row"))).alias("kept"),
     )
 
 

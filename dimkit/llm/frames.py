@@ -24,8 +24,10 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: Column, how: s
     """Join ``rows`` with ``lookup``, which has one row per ``key``.
 
     A key may hold a large share of the rows: they are dealt over ``parts`` tasks by ``by``,
-    and the key's one row of ``lookup`` is copied to each of them.
+    and the key's one row of ``lookup`` is copied to each of them. Rows with a null key, which
+    match nothing, are dealt over all tasks.
     """
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)))
+    share = F.when(column(key).isNull(), 1 << 20).otherwise(parts)
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), share))
     copies = lookup.withColumn("_part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")))
     return dealt.join(copies, [key, "_part"], how).drop("_part")

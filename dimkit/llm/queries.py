@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkit.llm.embedding_dups import near_duplicate_vectors
 from dimkit.llm.exact_dups import exact_duplicates, without_spaces
 from dimkit.llm.frames import saved
 from dimkit.llm.language_id import fit_languages, language
 from dimkit.llm.mixing import mix
 from dimkit.llm.packing import pack_sequences, token_pieces
 from dimkit.llm.simhash import simhash_groups
+from dimkit.llm.warc import read_archives, write_archives
+from dimkit.session import work_root
 
 
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +63,19 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """The token pieces of ``doc_id`` and ``text`` with their places in sequences of 4096."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_sequences(saved(token_pieces(docs, "doc_id", "text", path, 4096, end_id=1)), 4096)
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of one label that are alike to a cosine of 0.98 or more."""
+    return near_duplicate_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), "vec_id", "embedding", "label", 0.98)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The pages as their web archives hold them: written to new archives, then read back."""
+    pages, folder = spark.read.parquet(f"{root}/pages.parquet"), work_root(spark, "archives")
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    write_archives(pages, "page_id", "url", "html", folder, now)
+    return read_archives(spark, folder).where("intact").select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )

@@ -12,9 +12,11 @@ from dimkit.llm.embedding_dups import near_duplicate_vectors
 from dimkit.llm.exact_dups import exact_duplicates, without_spaces
 from dimkit.llm.frames import saved
 from dimkit.llm.language_id import fit_languages, language
+from dimkit.llm.lm_score import score_texts
 from dimkit.llm.mixing import mix
 from dimkit.llm.packing import pack_sequences, token_pieces
 from dimkit.llm.simhash import simhash_groups
+from dimkit.llm.token_shards import read_shards, token_sequences, write_shards
 from dimkit.llm.warc import read_archives, write_archives
 from dimkit.session import work_root
 
@@ -61,8 +63,7 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = Non
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """The token pieces of ``doc_id`` and ``text`` with their places in sequences of 4096."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_sequences(saved(token_pieces(docs, "doc_id", "text", path, 4096, end_id=1)), 4096)
+    return pack_sequences(saved(token_pieces(docs, "doc_id", "text", tokenizer or _tokenizer(), 4096, end_id=1)), 4096)
 
 
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +80,26 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return score_texts(docs, "doc_id", "text", ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def training_order(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where training reads each sequence of 2048 ids, as the written shards have it."""
+    docs, folder = spark.read.parquet(f"{root}/documents.parquet"), work_root(spark, "shards")
+    sequences = token_sequences(docs, "doc_id", "text", tokenizer or _tokenizer(), 2048, end_id=1)
+    placed = write_shards(sequences, folder, end_id=1)
+    return read_shards(spark, folder, 2048).drop("ids").join(placed, "slot").select(
+        "slot", F.expr("slot div 4096").alias("shard"), (F.col("slot") % 4096 * 4096).alias("byte_offset"), "ids_crc32", "doc_ids"
+    )
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

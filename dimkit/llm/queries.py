@@ -15,6 +15,7 @@ from dimkit.llm.language_id import fit_languages, language
 from dimkit.llm.lm_score import score_texts
 from dimkit.llm.mixing import mix
 from dimkit.llm.packing import pack_sequences, token_pieces
+from dimkit.llm.passages import repeated_passages
 from dimkit.llm.simhash import simhash_groups
 from dimkit.llm.token_shards import read_shards, token_sequences, write_shards
 from dimkit.llm.warc import read_archives, write_archives
@@ -103,3 +104,9 @@ def training_order(spark: SparkSession, root: str, tokenizer: str | None = None)
 
 def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with another."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return repeated_passages(docs, "doc_id", "text").withColumnRenamed("other_id", "other_doc_id")

@@ -18,7 +18,7 @@ from dimkit.llm.words import slices, split_words
 #: Longest context in bytes. A context and its next byte make a positive long.
 ORDER = 5
 #: Bytes of text whose lookups travel together, and that are worked on at once.
-CHUNK_BYTES, SLICE_BYTES = 24 << 20, 2 << 20
+CHUNK_BYTES, SLICE_BYTES = 24 << 20, 1 << 20
 #: Between two words, and at the end of a text.
 SPACE, END = b" ", b"\n"
 PRIOR = 0.1
@@ -35,12 +35,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     values = [start + SPACE.join((t or b"").lower().split()) + END for t in texts.cast(pa.binary()).to_pylist()]
     sizes = np.array([len(v) for v in values], np.int64)
     buffer = np.frombuffer(b"".join(values), np.uint8).astype(np.int64)
-    text = np.repeat(np.arange(len(values)), sizes)
-    at = np.flatnonzero(np.arange(len(buffer)) - (np.cumsum(sizes) - sizes)[text] >= ORDER)
-    keys = np.zeros(len(at), np.int64)
-    for back in range(1, ORDER + 1):
-        keys = (keys << 8) | buffer[at - back]
-    return (keys << 8) | buffer[at], text[at]
+    text = np.repeat(np.arange(len(values), dtype=np.int32), sizes)
+    own = (np.arange(len(buffer)) - (np.cumsum(sizes) - sizes)[text] >= ORDER)[ORDER:]
+    keys = np.zeros(max(0, len(buffer) - ORDER), np.int64)
+    for back in [*range(1, ORDER + 1), 0]:
+        keys <<= 8
+        keys |= buffer[ORDER - back : len(buffer) - back]
+    return keys[own], text[ORDER:][own]
 
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -149,8 +150,10 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, train: Column) -> D
     smoothed = known.n + PRIOR * (known.distinct + 1)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("key")
-        keys, value = answers["key"].to_numpy(), answers["value"].to_numpy()
+        keys = answers["key"].to_numpy()
+        order = np.argsort(keys)
+        keys, value = keys[order], answers["value"].to_numpy()[order]
+        del answers, order
         parts = []
         for batch in slices(texts.to_batches(), "text", SLICE_BYTES):
             byte, of_byte = text_bytes(batch.column("text"))

@@ -17,6 +17,8 @@ UNDETERMINED = "und"
 #: Lengths in UTF-8 bytes of the n-grams looked up.
 ORDERS = (3, 5)
 SLOT_BITS = 20
+#: Text that a task works on at once.
+SLICE_BYTES = 1 << 19
 #: Odd multipliers, one per probe of the filter, that spread an n-gram over the slots.
 PROBES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: ASCII characters other than letters separate words.
@@ -95,7 +97,7 @@ def fit_languages(labelled: DataFrame, text_col: str, lang_col: str, docs_per_la
     number = {name: i for i, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text", SLICE_BYTES):
             langs = np.array([number[x] for x in batch.column("lang").to_pylist()])
             texts = np.array(batch.column("text").to_pylist(), dtype=object)
             for lang in np.unique(langs):
@@ -129,7 +131,7 @@ def language(text: Column, filters: LanguageFilters) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def classify(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for batch in slices([pa.record_batch([texts], ["text"])], "text", 2 << 20):
+        for batch in slices([pa.record_batch([texts], ["text"])], "text", SLICE_BYTES):
             found = shared.value.classify(batch.column("text").to_pylist())
             names += found[0]
             scores += found[1].tolist()

@@ -27,7 +27,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, le
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer)
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             ids, first = words.encode(batch.column("text"))
             row, piece, start, size, crc = [], [], [], [], []
             for i, (a, b) in enumerate(zip(first, first[1:])):

@@ -7,6 +7,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from dimkit.llm.words import split_words
 
@@ -15,7 +16,8 @@ class WordTokenizer:
     """Encodes texts with a tokenizer for which white space is always a border between tokens.
 
     The ids of a text are then those of its words in turn. Words come back often, so their ids are
-    remembered, up to ``remember`` words; after that the memory starts anew.
+    remembered under the words' 64-bit hashes, up to ``remember`` words; after that the memory
+    starts anew. Arrays hold it: about 30 MB for a million words.
     """
 
     def __init__(self, path: str, remember: int = 1_000_000):
@@ -24,7 +26,7 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.hashes, self.order = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted, and the words' numbers
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,29 +34,32 @@ class WordTokenizer:
         than texts). A null text has no ids."""
         words, first = split_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.number) > self.remember:
+        hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.cast(pa.binary()).to_pylist()), np.uint64, len(coded.dictionary))
+        if len(self.hashes) > self.remember:
             self._forget()
-        self._learn([w for w in distinct if w not in self.number])
-        known = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))
-        word = known[coded.indices.to_numpy()]
+        new = np.flatnonzero(~np.isin(hashes, self.hashes))
+        if len(new):
+            self._learn(coded.dictionary.take(pa.array(new)).to_pylist(), hashes[new])
+        word = self.order[np.searchsorted(self.hashes, hashes)][coded.indices.to_numpy()] if len(hashes) else np.zeros(0, np.int64)
         lengths = self.starts[word + 1] - self.starts[word]
         upto = np.concatenate([[0], np.cumsum(lengths)])
         source = np.repeat(self.starts[word] - upto[:-1], lengths)
         source += np.arange(upto[-1])
         return self.ids[source], upto[first]
 
-    def _learn(self, words: list[str]) -> None:
-        if not words:
-            return
-        lines = [words[i : i + 256] for i in range(0, len(words), 256)]
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
         ids, lengths = [], []
-        for line, found in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
-            begins = np.cumsum([0, *(len(w) + 1 for w in line[:-1])])
-            at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-            lengths.append(np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(line)))
-            ids.append(np.array(found.ids, np.uint32))
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        for i in range(0, len(words), 4096):
+            lines = [words[j : min(j + 256, i + 4096)] for j in range(i, min(i + 4096, len(words)), 256)]
+            for line, found in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
+                begins = np.cumsum([0, *(len(w) + 1 for w in line[:-1])])
+                at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+                lengths.append(np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(line)))
+                ids.append(np.array(found.ids, np.uint32))
+        known = len(self.order)
+        self.hashes, self.order = np.concatenate([self.hashes, hashes]), np.concatenate([self.order, np.arange(known, known + len(words))])
+        by_hash = np.argsort(self.hashes)
+        self.hashes, self.order = self.hashes[by_hash], self.order[by_hash]
         self.ids = np.concatenate([self.ids, *ids])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(lengths))])
 

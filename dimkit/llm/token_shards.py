@@ -62,7 +62,7 @@ def token_sequences(docs: DataFrame, id_col: str, text_col: str, tokenizer: str,
                 ["tokens", "doc_ids"],
             )
 
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             found, first = words.encode(batch.column("text"))
             if len(found) and found.max() > 0xFFFF:
                 raise ValueError("the tokenizer has ids that don't fit 16 bits")

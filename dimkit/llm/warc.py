@@ -137,6 +137,9 @@ def _record(data: bytes, at: int) -> tuple[int, list[Found]] | None:
     head = data.find(b"\r\n\r\n", at)
     if head < 0 or not data.startswith(VERSION, at):
         return None
+    later = data.find(VERSION, at + 1, head)
+    if later >= 0 and data[later + 8 : later + 10] == b"\r\n" and _record(data, later):
+        return None  # cut off within its fields, where another record starts
     lines = data[at:head].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     size = fields.get("content-length", "")

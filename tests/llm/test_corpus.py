@@ -149,7 +149,7 @@ def test_salvage_skips_damage_only(zipped):
     parts = [gzip.compress(r) for r in records] if zipped else records
     broken = bytearray(parts[1])
     broken[-20] ^= 0xFF  # deliberately corrupted for the test
-    data = b"junk" + parts[0] + bytes(broken) + parts[2] + parts[3][:60] + parts[4]
+    data = b"junk" + parts[0] + bytes(broken) + parts[2] + parts[3][:60] + parts[4]  # the fourth is cut off
     found = list(salvage(data))
     kept = [x.fields["warc-record-id"][-2] for x in found if x.fields]
     assert kept == ["0", "2", "4"]

@@ -154,17 +154,15 @@ def plan_migration_matrix(spark: SparkSession, root: str) -> DataFrame:
     return X.plan_migrations(spark, ex, SUBSCRIBER, extract_dates(ex))
 
 
-def sampled_change_rate(spark: SparkSession, root: str, sample_keys: int = 200_000) -> DataFrame:
+def sampled_change_rate(spark: SparkSession, root: str, fraction: float = 1.0) -> DataFrame:
     """Estimated share of subscribers whose tracked values changed between consecutive extracts.
 
-    Keys are sampled by hash so that about ``sample_keys`` keys take part per extract (all
-    keys when the extracts are smaller); the standard error then stays below half a percent.
+    ``fraction`` of the keys take part, chosen by hash, so that a key is in the sample of every
+    extract or of none. By default all do. With n keys in the sample, a rate r has a standard error
+    of sqrt(r * (1 - r) / n).
     """
     ex = table(spark, root, SUBSCRIBER_EXTRACTS)
-    dates = extract_dates(ex)
-    per_extract = ex.count() / max(len(dates), 1)
-    fraction = min(1.0, sample_keys / per_extract) if per_extract else 1.0
-    return X.change_share(spark, ex, SUBSCRIBER, dates, fraction)
+    return X.change_share(spark, ex, SUBSCRIBER, extract_dates(ex), fraction)
 
 
 def approx_distinct_keys_per_extract(spark: SparkSession, root: str) -> DataFrame:

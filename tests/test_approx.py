@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimkit.plans import reports
 from tests.conftest import duck_rows
@@ -73,5 +74,7 @@ def test_sampling_a_fraction_stays_close(spark, root):
     full = {r.extract_date: r.change_rate for r in change_share(spark, ex, SUBSCRIBER, dates).collect()}
     half = {r.extract_date: r.change_rate for r in change_share(spark, ex, SUBSCRIBER, dates, 0.5).collect()}
     assert set(full) == set(half)
+    # Half the keys: five standard errors of a share seen on that many.
+    keys = min(r.n for r in ex.groupBy("extract_date").agg(F.count_distinct("subscriber_id").alias("n")).collect()) / 2
     for d in full:
-        assert abs(full[d] - half[d]) <= 0.1
+        assert abs(full[d] - half[d]) <= 5 * math.sqrt(max(full[d] * (1 - full[d]), 1 / keys) / keys)

@@ -144,10 +144,12 @@ class DimensionStore:
         return self._committed_now(int(target.rsplit("=", 1)[1]))
 
     def write_plain(self, table: DataFrame, tag: str | None = None) -> int:
-        """Store a whole table as the newest load (full refresh or Type 1 state)."""
+        """Store a whole table, its schema included, as the newest load (full refresh or Type 1 state)."""
         target = self._begin(table, PLAIN, tag)
+        n = int(target.rsplit("=", 1)[1])
+        self.spark.createDataFrame([], table.schema).write.parquet(f"{self.path}/_schemas/{n}")
         table.write.mode("errorifexists").parquet(target)
-        return self._committed_now(int(target.rsplit("=", 1)[1]))
+        return self._committed_now(n)
 
     # ------------------------------------------------------------------ reading
     def read(self) -> DataFrame:
@@ -155,9 +157,10 @@ class DimensionStore:
         loads = self.committed_loads()
         if not loads:
             raise StoreError(f"no complete load at {self.path}")
-        schema = self.schema()
         if self.kind() == PLAIN:
+            schema = self.spark.read.parquet(f"{self.path}/_schemas/{loads[-1]}").schema
             return self.spark.read.schema(schema).parquet(self._load_dir(loads[-1]))
+        schema = self.schema()
         snaps = self.snapshots()
         if snaps:
             loads = [n for n in loads if n >= snaps[-1]]

@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.errors import LoadRejected
+from dimkit.errors import BackDatedLoad, LoadRejected
 from dimkit.functions.compare import changed_sql, quote
 from dimkit.functions.validity import END, FLAG, START
 from dimkit.operators.versions import current_rows, projection_sql
@@ -85,14 +85,14 @@ def validate_load(
         raise LoadRejected(f"{what} has {bad} NULL or repeated keys, e.g. {example}")
     latest = max((r["latest"] for r in rows if r["latest"] is not None), default=None)
     if load_date is not None and latest is not None and load_date < latest:
-        raise LoadRejected(f"load date {load_date} is before the latest open version start {latest}")
+        raise BackDatedLoad(f"load date {load_date} is before the latest open version start {latest}")
 
 
 def validate_load_date(target: DataFrame, load_date: dt.date) -> None:
     """Fail when ``load_date`` is before the latest start of an open version (a back-dated load)."""
     latest = current_rows(target).agg(F.max(START).alias("latest")).collect()[0]["latest"]
     if latest is not None and load_date < latest:
-        raise LoadRejected(f"load date {load_date} is before the latest open version start {latest}")
+        raise BackDatedLoad(f"load date {load_date} is before the latest open version start {latest}")
 
 
 def _scd2_rows(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimkit.errors import ConfigError, LoadRejected
+from dimkit.errors import BackDatedLoad, ConfigError, LoadRejected
 from dimkit.functions.validity import VALIDITY_COLUMNS, as_date
 from dimkit.operators import control as C
 from dimkit.operators import loads as L
@@ -23,7 +23,7 @@ from dimkit.plans.loads import load_type2
 from dimkit.plans.tables import DEFAULT_LOAD_DATE, LOAD_CONTROL, STORED_STATE, SUBSCRIBER_EXTRACTS, table
 from dimkit.session import work_root
 from dimkit.sources import fs
-from dimkit.sources.bronze import bronze_scan, extract_for, table_path
+from dimkit.sources.bronze import FLAT, bronze_scan, extract_for, table_path
 from dimkit.sources.store import DimensionStore
 from dimkit.spec import TableSpec
 
@@ -49,9 +49,9 @@ def control_row_resolve(spark: SparkSession, root: str) -> DataFrame:
     return C.resolve_control(table(spark, root, LOAD_CONTROL))
 
 
-def resolve(spark: SparkSession, root: str, name: str) -> ControlRow:
+def resolve(spark: SparkSession, root: str, name: str, control: DataFrame | None = None) -> ControlRow:
     """The resolved settings of one table (a single small row brought to the driver)."""
-    control = table(spark, root, LOAD_CONTROL)
+    control = table(spark, root, LOAD_CONTROL) if control is None else control
     rows = C.resolve_control(control.where(F.col("table_name") == name)).collect()
     if not rows:
         return ControlRow(name, "no_match", None, None, None)
@@ -74,31 +74,36 @@ class Skipped(Exception):
 
 
 def run_configured_load(
-    spark: SparkSession, root: str, name: str, load_date: dt.date, silver_root: str, non_scd: str = "skip"
+    spark: SparkSession, root: str, name: str, load_date: dt.date, silver_root: str, non_scd: str = "skip",
+    control: DataFrame | None = None, template: str = FLAT,
 ) -> DimensionStore:
     """Load table ``name`` for ``load_date`` into ``<silver_root>/<name>`` as its control row says.
 
     A row whose ``is_scd`` is not 'Y' is skipped (:class:`Skipped`), or, with
     ``non_scd='overwrite'``, the table is fully refreshed from the extract. Raises
     :class:`ConfigError` or :class:`LoadRejected` on any problem, always before writing.
+
+    ``control`` is the control table (see :func:`read_control`; by default the one in ``root``),
+    ``template`` says where a table's extract lies. A table without an ``extract_date`` column is
+    one whole extract, the newest.
     """
-    row = resolve(spark, root, name)
+    row = resolve(spark, root, name, control)
     if row.outcome in ("no_match", "several", "bad_strategy"):
         raise ConfigError(f"{name!r}: {row.outcome}")
     if row.outcome == "skip":
-        path = table_path(root, name)
+        path = table_path(root, name, template)
         if non_scd != "overwrite" or not fs.exists(spark, path):
             raise Skipped(name)
         store = DimensionStore(spark, f"{silver_root.rstrip('/')}/{name}")
-        store.write_plain(extract_for(bronze_scan(spark, root, name), load_date))
+        store.write_plain(_extract(bronze_scan(spark, root, name, template), load_date))
         return store
     if row.outcome == "bad_columns":
         raise ConfigError(f"{name!r}: empty key or tracked column list")
-    path = table_path(root, name)
+    path = table_path(root, name, template)
     if not fs.exists(spark, path):
         raise ConfigError(f"{name!r}: no bronze table at {path}")
     spec = TableSpec(row.keys, row.tracked)
-    source = extract_for(bronze_scan(spark, root, name), load_date)
+    source = _extract(bronze_scan(spark, root, name, template), load_date)
     spec.check(source, f"extract of {name!r}", versioned=row.strategy == "scd2")
     if row.strategy != "scd2":
         L.validate_source_keys(source, spec.keys, f"extract of {name!r}")
@@ -118,21 +123,29 @@ def run_configured_load(
     return store
 
 
+def _extract(df: DataFrame, load_date: dt.date) -> DataFrame:
+    """The rows of one date where a table holds several extracts, else all."""
+    return extract_for(df, load_date) if "extract_date" in df.columns else df
+
+
 def configured_table_load(
     spark: SparkSession, root: str, name: str = SUBSCRIBER_EXTRACTS, load_date=DEFAULT_LOAD_DATE,
     silver_root: str | None = None, non_scd: str = "skip",
 ) -> DataFrame:
     """Load one table for one date as its control row says and return the stored table.
 
-    A skipped table, or an extract rejected for NULL or repeated keys, returns no rows (with the
-    schema the table would have had); configuration errors raise before anything is written.
+    A skipped table, or a Type 2 extract rejected for NULL or repeated keys, returns no rows (with
+    the schema the table would have had). A Type 1 extract with such keys, a back-dated load and
+    configuration errors raise before anything is written.
     """
     d = as_date(load_date)
     silver = silver_root or work_root(spark, "silver")
     try:
         store = run_configured_load(spark, root, name, d, silver, non_scd)
-    except (Skipped, LoadRejected):
+    except (Skipped, LoadRejected) as e:
         # Nothing loaded: skipped by the control row, or the extract's keys were rejected.
+        if isinstance(e, BackDatedLoad) or isinstance(e, LoadRejected) and resolve(spark, root, name).strategy != "scd2":
+            raise
         schema = bronze_scan(spark, root, name).schema if fs.exists(spark, table_path(root, name)) else T.StructType([])
         return spark.createDataFrame([], version_schema(schema))
     return store.read()
@@ -155,8 +168,8 @@ def active_tables_load(spark: SparkSession, root: str, load_date=DEFAULT_LOAD_DA
             out.append((r.table_name, "loaded", r.strategy, store.read().count(), None))
         except Skipped:
             out.append((r.table_name, "skipped", r.strategy, None, "is_scd is not 'Y'"))
-        except (ConfigError, LoadRejected) as e:
-            out.append((r.table_name, "failed", r.strategy, None, str(e)[:500]))
+        except Exception as e:  # whatever is wrong with one table, the others still load
+            out.append((r.table_name, "failed", r.strategy, None, str(e)))
     schema = "table_name string, status string, strategy string, rows_written bigint, reason string"
     return spark.createDataFrame(out, schema)
 

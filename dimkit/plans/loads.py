@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimkit.errors import LoadRejected, StoreError
+from dimkit.errors import BackDatedLoad, LoadRejected, StoreError
 from dimkit.functions.validity import as_date
 from dimkit.operators import loads as L
 from dimkit.operators import versions as V
@@ -138,13 +138,16 @@ def subscriber_scd2_load(
     """Type 2 load of one subscriber extract onto the stored subscriber history.
 
     The source keys are checked first: an extract with a NULL or repeated key is rejected,
-    nothing is written and no rows are returned. Otherwise the new state is written as one load
+    nothing is written and no rows are returned. A load dated before the newest stored version
+    raises :class:`BackDatedLoad`. Otherwise the new state is written as one load
     and read back.
     """
     target, source, d = _inputs(spark, root, load_date)
     store = DimensionStore(spark, work_root(spark, "subscriber_dimension"))
     try:
         load_type2(spark, store, source, SUBSCRIBER, d, null_safe, base=target)
+    except BackDatedLoad:
+        raise
     except LoadRejected:
         return spark.createDataFrame([], target.schema)
     return store.read()

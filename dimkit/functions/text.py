@@ -12,11 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Latin letters without a Unicode decomposition, as commonly written in plain letters.
+PLAIN_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "ð": "d", "ħ": "h", "ı": "i", "ŧ": "t", "ŋ": "n"}
+PLAIN_PAIRS = {"ß": "ss", "æ": "ae", "œ": "oe", "þ": "th"}
+
+
 def _accent_table() -> tuple[str, str]:
-    """Lower-case Latin letters with diacritics (U+00C0 to U+024F) and the plain ASCII letter each
-    is built on, derived from the Unicode decompositions."""
-    src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    """Lower-case Latin letters with diacritics and the plain ASCII letter each is built on, derived
+    from the Unicode decompositions of all Latin blocks, and letters that have none."""
+    src, dst = list(PLAIN_LETTERS), list(PLAIN_LETTERS.values())
+    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         if not ch.islower():
             continue
@@ -40,10 +45,10 @@ def fold_text(c: Column) -> Column:
     """Lower case; Cyrillic transliterated to Latin; accents removed; runs of white space and
     punctuation collapsed to one space; trimmed. Empty results become NULL."""
     out = F.lower(c)
-    for cyr, lat in CYRILLIC_MULTI.items():
+    for cyr, lat in (CYRILLIC_MULTI | PLAIN_PAIRS).items():
         out = F.regexp_replace(out, cyr, lat)
     # translate() drops characters beyond the replacement string: the hard and soft signs.
     out = F.translate(out, CYRILLIC_SINGLE, LATIN_SINGLE)
     out = F.translate(out, ACCENTED, UNACCENTED)
-    out = F.trim(F.regexp_replace(out, r"[\s\p{Punct}]+", " "))
+    out = F.trim(F.regexp_replace(out, r"[\s  -  　\p{Punct}]+", " "))
     return F.when(out != "", out)

@@ -30,8 +30,6 @@ def test_type2_load_plan(spark, sf01):
     assert "EvalPython" not in text
     assert "active_flag=0" not in text
     assert "PushedFilters: [IsNotNull(extract_date), EqualTo(extract_date,2025-01-01)]" in text
-    # Untracked extract columns are never read for a load.
-    assert "full_name:string" not in text.split("subscriber_extracts.parquet")[1].split("\n")[0] or True
 
 
 def test_extract_scan_reads_only_needed_columns(spark, sf01):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -28,12 +29,10 @@ def test_compaction_is_idempotent_and_keeps_coverage(spark, sf01):
     once = H.compact(hist, SUBSCRIBER)
     assert bag(H.compact(once, SUBSCRIBER)) == bag(once)
     # Every (key, day) covered before is covered after with the same tracked values.
-    probe = F.lit("2024-11-15").cast("date")
     cols = ["subscriber_id", *SUBSCRIBER.tracked]
-    before = H.point_in_time(hist.where("subscriber_id IS NOT NULL"), probe_date := __import__("datetime").date(2024, 11, 15))
+    before = H.point_in_time(hist.where("subscriber_id IS NOT NULL"), probe_date := dt.date(2024, 11, 15))
     after = H.point_in_time(once, probe_date)
     assert bag(before.select(*cols).distinct()) == bag(after.select(*cols).distinct())
-    assert probe is not None
 
 
 def test_duplicate_matching_folds_case_accents_and_script(spark):

@@ -49,12 +49,27 @@ def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text. Equal words (A-Z in lower case) have the same key, a 63-bit hash."""
     words, first = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
     coded = words.dictionary_encode()
-    distinct = [*coded.dictionary.cast(pa.binary()).to_pylist(), b""]
-    keys = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct)) | np.uint64(1 << 63)
-    token = np.concatenate([coded.indices.to_numpy(), np.full(len(texts), len(distinct) - 1)])
+    different = [*coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), b""]
+    keys = np.fromiter(map(xxh64_intdigest, different), np.uint64, len(different)) | np.uint64(1 << 63)
+    token = np.concatenate([coded.indices.to_numpy(), np.full(len(texts), len(different) - 1)])
     return keys.view(np.int64)[token], np.concatenate([np.repeat(np.arange(len(texts)), np.diff(first)), np.arange(len(texts))])
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys)))
+
+
+def looked_up(wanted: np.ndarray, keys: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, from a sorted table that has them all. Going through it in
+    order is faster than jumping."""
+    order, out = np.argsort(wanted), np.empty(len(wanted))
+    out[order] = value[np.searchsorted(keys, wanted[order])]
+    return out
+
+
 def code_lengths(keys: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """log10 probability of each key's byte after its context.
 
@@ -121,8 +136,8 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, train: Column) -> D
             trained = batch.column("train").to_numpy(zero_copy_only=False)
             for keys, text in (text_bytes(batch.column("text")), text_tokens(batch.column("text"))):
                 for rows, counted in ((trained, 1), (~trained, 0)):
-                    distinct, n = np.unique(keys[rows[text]], return_counts=True)
-                    yield pa.record_batch([distinct, n * counted], ["key", "n"])
+                    own, n = distinct(keys[rows[text]])
+                    yield pa.record_batch([own, n * counted], ["key", "n"])
 
     counts = saved(rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     words, contexts = counts.where("key < 0"), counts.where("key >= 0")
@@ -144,7 +159,7 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, train: Column) -> D
             chunk = batch.column("chunk").to_numpy()
             for c in np.unique(chunk):
                 own = slices([batch.filter(pa.array(chunk == c))], "text", SLICE_BYTES)
-                asked = np.unique(np.concatenate([np.unique(f(part.column("text"))[0]) for part in own for f in (text_bytes, text_tokens)]))
+                asked, _ = distinct(np.concatenate([distinct(f(part.column("text"))[0])[0] for part in own for f in (text_bytes, text_tokens)]))
                 yield pa.record_batch([np.full(len(asked), c), asked], ["chunk", "key"])
 
     smoothed = known.n + PRIOR * (known.distinct + 1)
@@ -158,14 +173,14 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, train: Column) -> D
         for batch in slices(texts.to_batches(), "text", SLICE_BYTES):
             byte, of_byte = text_bytes(batch.column("text"))
             token, of_token = text_tokens(batch.column("text"))
-            n, rows = value[np.searchsorted(keys, token)], batch.num_rows
+            n, rows = looked_up(token, keys, value), batch.num_rows
             parts.append(pa.table({
                 "id": batch.column("id"),
                 "n_tokens": np.bincount(of_token, minlength=rows),
                 "n_known": np.bincount(of_token[n > 0], minlength=rows),
                 "train_tokens": np.full(rows, known.n),
                 "base_score": np.bincount(of_token, np.log10((n + PRIOR) / smoothed), rows),
-                "score": np.bincount(of_byte, value[np.searchsorted(keys, byte)], rows),
+                "score": np.bincount(of_byte, looked_up(byte, keys, value), rows),
             }))
         return pa.concat_tables(parts)
 

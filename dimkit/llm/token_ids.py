@@ -34,12 +34,12 @@ class WordTokenizer:
         than texts). A null text has no ids."""
         words, first = split_words(texts)
         coded = words.dictionary_encode()
-        hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.cast(pa.binary()).to_pylist()), np.uint64, len(coded.dictionary))
+        hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64, len(coded.dictionary))
         if len(self.hashes) > self.remember:
             self._forget()
         new = np.flatnonzero(~np.isin(hashes, self.hashes))
         if len(new):
-            self._learn(coded.dictionary.take(pa.array(new)).to_pylist(), hashes[new])
+            self._learn(coded.dictionary.take(pa.array(new)).to_numpy(zero_copy_only=False).tolist(), hashes[new])
         word = self.order[np.searchsorted(self.hashes, hashes)][coded.indices.to_numpy()] if len(hashes) else np.zeros(0, np.int64)
         lengths = self.starts[word + 1] - self.starts[word]
         upto = np.concatenate([[0], np.cumsum(lengths)])

@@ -37,7 +37,10 @@ class WordTokenizer:
         hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64, len(coded.dictionary))
         if len(self.hashes) > self.remember:
             self._forget()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes))
+        place = np.searchsorted(self.hashes, hashes)
+        known = place < len(self.hashes)
+        known[known] = self.hashes[place[known]] == hashes[known]
+        new = np.flatnonzero(~known)
         if len(new):
             self._learn(coded.dictionary.take(pa.array(new)).to_numpy(zero_copy_only=False).tolist(), hashes[new])
         word = self.order[np.searchsorted(self.hashes, hashes)][coded.indices.to_numpy()] if len(hashes) else np.zeros(0, np.int64)
@@ -57,9 +60,9 @@ class WordTokenizer:
                 lengths.append(np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(line)))
                 ids.append(np.array(found.ids, np.uint32))
         known = len(self.order)
-        self.hashes, self.order = np.concatenate([self.hashes, hashes]), np.concatenate([self.order, np.arange(known, known + len(words))])
-        by_hash = np.argsort(self.hashes)
-        self.hashes, self.order = self.hashes[by_hash], self.order[by_hash]
+        by_hash = np.argsort(hashes)
+        place = np.searchsorted(self.hashes, hashes[by_hash])
+        self.hashes, self.order = np.insert(self.hashes, place, hashes[by_hash]), np.insert(self.order, place, known + by_hash)
         self.ids = np.concatenate([self.ids, *ids])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(lengths))])
 

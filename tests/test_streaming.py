@@ -7,6 +7,10 @@ import random
 import uuid
 from collections import Counter
 
+import pytest
+from pyspark.sql import types as T
+
+from dimkit.errors import StoreError
 from dimkit.operators.ordered import prior_max
 from dimkit.session import checkpoint_dir
 from dimkit.sources.store import DimensionStore
@@ -15,7 +19,7 @@ from dimkit.streaming import extract_stream as ES
 from dimkit.streaming import usage_stream as US
 
 SPEC = TableSpec(["k"], ["v"])
-SCHEMA = "k bigint, v string, extract_date date, ingested_at timestamp_ntz"
+SCHEMA = T.StructType().add("k", "long").add("v", "string").add("extract_date", "date").add("ingested_at", "timestamp_ntz")
 
 
 def folder(spark, name):
@@ -42,8 +46,9 @@ FILES = [
 ]
 
 
-def run(spark, landing, store, checkpoint):
-    ES.start_extract_stream(spark, landing, SCHEMA, store, checkpoint, SPEC, max_files_per_trigger=1).awaitTermination()
+def run(spark, landing, store, checkpoint, finished=True):
+    ES.stage_extracts(spark, landing, SCHEMA, f"{store.path}-landed", checkpoint, max_files_per_trigger=1).awaitTermination()
+    return ES.apply_landings(store, ES.staged_extracts(spark, f"{store.path}-landed", SCHEMA), SPEC, finished)
 
 
 def state(store):
@@ -74,7 +79,7 @@ def test_extract_stream_restart_gives_the_same_result(spark):
     store = DimensionStore(spark, base)
     for i, rows in enumerate(FILES[:2]):
         land(spark, f"{landing}/f{i}", rows)
-    run(spark, f"{landing}/*", store, f"{base}-ckpt")
+    run(spark, f"{landing}/*", store, f"{base}-ckpt", finished=False)
     for i, rows in enumerate(FILES[2:], start=2):
         land(spark, f"{landing}/f{i}", rows)
     run(spark, f"{landing}/*", DimensionStore(spark, base), f"{base}-ckpt")
@@ -87,14 +92,48 @@ def test_extract_stream_restart_gives_the_same_result(spark):
     assert state(DimensionStore(spark, base)) == state(once)
 
 
-def test_rerun_of_a_batch_is_not_applied_twice(spark):
+def test_rerun_applies_nothing_twice(spark):
     store = DimensionStore(spark, folder(spark, "dim"))
-    batch = spark.createDataFrame(FILES[0] + FILES[1], SCHEMA)
-    ES.apply_batch(store, batch, 7, SPEC)
+    staged = spark.createDataFrame([r for rows in FILES for r in rows], SCHEMA)
+    first = [outcome for _, outcome in ES.apply_landings(store, staged, SPEC, finished=True)]
+    assert first == ["applied", "applied", "applied", "rejected", "rejected"]
     loads = store.committed_loads()
-    outcomes = ES.apply_batch(store, batch, 7, SPEC)
+    assert {o for _, o in ES.apply_landings(DimensionStore(spark, store.path), staged, SPEC, finished=True)} == {"applied before"}
     assert store.committed_loads() == loads
-    assert {o for _, o in outcomes} == {"applied before"}
+
+
+def test_files_and_stops_do_not_alter_streamed_loads(spark):
+    """A made-up February extract repeats key 1 an hour later: it is rejected however it is cut."""
+    rows = [(1, "a", JAN, ts(JAN, 1)), (2, "b", JAN, ts(JAN, 5)), (1, "c", FEB, ts(FEB, 1)), (1, "d", FEB, ts(FEB, 2)), (2, "e", MAR, ts(MAR, 1))]
+    results = []
+    for cuts, stop in [([5], 1), ([1, 1, 1, 1, 1], 5), ([1, 1, 1, 1, 1], 3), ([3, 2], 1)]:
+        landing, store = folder(spark, "landing"), DimensionStore(spark, folder(spark, "dim"))
+        at = 0
+        for i, n in enumerate(cuts):
+            land(spark, f"{landing}/f{i}", rows[at : at + n])
+            at += n
+            if i + 1 == stop and stop < len(cuts):
+                run(spark, f"{landing}/*", store, f"{store.path}-ckpt", finished=False)
+        run(spark, f"{landing}/*", store, f"{store.path}-ckpt")
+        feed = Counter((r.load_date, r.change_type, r.k) for r in ES.stream_changes(store).collect())
+        results.append((state(store), feed))
+    assert all(r == results[0] for r in results)
+    assert results[0][1] == Counter({(JAN, "insert", 1): 1, (JAN, "insert", 2): 1, (MAR, "close", 2): 1, (MAR, "insert", 2): 1})
+
+
+def test_a_landing_ends_after_24_hours_without_rows(spark):
+    day, tick = dt.timedelta(hours=24), dt.timedelta(microseconds=1)
+    start = ts(JAN, 0)
+    times = [start, start + day - tick, start + 2 * day - tick]
+    found = ES.landings(spark.createDataFrame([(i, "a", JAN, t) for i, t in enumerate(times)], SCHEMA))
+    assert [(x.first, x.last, x.rows) for x in found] == [(times[0], times[1], 2), (times[2], times[2], 1)]
+
+
+def test_rows_for_an_applied_landing_are_refused(spark):
+    store = DimensionStore(spark, folder(spark, "dim"))
+    ES.apply_landings(store, spark.createDataFrame(FILES[0], SCHEMA), SPEC, finished=True)
+    with pytest.raises(StoreError):
+        ES.apply_landings(store, spark.createDataFrame([*FILES[0], (9, "z", JAN, ts(JAN, 3))], SCHEMA), SPEC, finished=True)
 
 
 def test_prior_max_matches_brute_force(spark):

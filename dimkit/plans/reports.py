@@ -74,11 +74,11 @@ def history_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_repair(spark: SparkSession, root: str) -> DataFrame:
-    """The stored history repaired: exactly one open version per key, no gaps, overlaps, empty
-    intervals or NULL keys; lost successors are rebuilt from the extracts. Written as a new
-    load of a repaired copy and read back."""
+    """The stored history repaired: one unbroken line of versions per key, lost successors rebuilt
+    from the extracts. Written as a new load of a repaired copy and read back."""
     store = DimensionStore(spark, work_root(spark, "subscriber_repaired"))
-    repaired = H.repair(table(spark, root, SUBSCRIBER_HISTORY), SUBSCRIBER, table(spark, root, SUBSCRIBER_EXTRACTS))
+    ties = ["plan_id", "account_id", "msisdn", "status", "region_code", "credit_limit"]
+    repaired = H.repair(table(spark, root, SUBSCRIBER_HISTORY), SUBSCRIBER, table(spark, root, SUBSCRIBER_EXTRACTS), ties)
     store.write_type2(repaired)
     return store.read()
 

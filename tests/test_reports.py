@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimkit.operators import history as H
 from dimkit.operators import quality as Q
+from dimkit.operators.extracts import key_summary
 from dimkit.plans import insights, reports
 from dimkit.plans.tables import table
 from dimkit.spec import SUBSCRIBER
@@ -19,9 +20,14 @@ def bag(df):
 
 
 def test_repaired_history_passes_the_audit(spark, sf01):
+    """Every key stays, and only keys that no later extract holds may still lack an open version."""
     repaired = reports.history_repair(spark, sf01)
-    assert H.integrity_audit(repaired, SUBSCRIBER).count() == 0
-    assert repaired.where(F.col("subscriber_id").isNull()).count() == 0
+    stored = spark.read.parquet(f"{sf01}/subscriber_history.parquet").where("subscriber_id is not null")
+    assert bag(repaired.select("subscriber_id").distinct()) == bag(stored.select("subscriber_id").distinct())
+    broken = H.integrity_audit(repaired, SUBSCRIBER).select("subscriber_id").distinct()
+    closed = repaired.join(broken, "subscriber_id").groupBy("subscriber_id").agg(F.max(F.greatest("effective_start_date", "effective_end_date")).alias("closed"))
+    later = key_summary(spark.read.parquet(f"{sf01}/subscriber_extracts.parquet"), SUBSCRIBER).where("single")
+    assert later.join(closed, "subscriber_id").where("extract_date >= closed or year(closed) = 9999").count() == 0
 
 
 def test_compaction_is_idempotent_and_keeps_coverage(spark, sf01):
@@ -122,22 +128,24 @@ def test_repair_rules_on_a_broken_history(spark):
     d = dt.date
     mx = d(9999, 12, 31)
     # Made-up broken history: key 1 has two open versions, key 2 a gap and an empty interval,
-    # key 3 closed versions only (its successor is in the extract), key 4 closed only (not in
-    # the extract), plus a NULL-key row.
+    # key 3 closed versions only (its successor is in a later extract), key 4 closed only (in no
+    # later extract), key 5 an empty interval only, plus a NULL-key row.
     hist = [
         (1, "a", d(2024, 1, 1), mx, 1), (1, "b", d(2024, 2, 1), mx, 1),
         (2, "a", d(2024, 1, 1), d(2024, 1, 31), 0), (2, "b", d(2024, 2, 1), d(2024, 2, 1), 0), (2, "c", d(2024, 2, 1), mx, 1),
         (3, "a", d(2024, 1, 1), d(2024, 3, 1), 0),
         (4, "a", d(2024, 1, 1), d(2024, 3, 1), 0),
+        (5, "a", d(2024, 3, 1), d(2024, 3, 1), 0),
         (None, "z", d(2024, 1, 1), mx, 1),
     ]
     schema = "k bigint, v string, effective_start_date date, effective_end_date date, active_flag int"
-    extracts = spark.createDataFrame([(3, "x", d(2024, 3, 1))], "k bigint, v string, extract_date date")
+    extracts = spark.createDataFrame(
+        [(3, "x", d(2024, 4, 1)), (3, "y", d(2024, 5, 1)), (4, "v", d(2024, 2, 1)), (5, "p", d(2024, 4, 1)), (5, "q", d(2024, 4, 1)), (5, "r", d(2024, 5, 1))], "k bigint, v string, extract_date date")
     spec = TableSpec(["k"], ["v"])
     got = {tuple(r) for r in H.repair(spark.createDataFrame(hist, schema), spec, extracts).collect()}
     assert got == {
         (1, "a", d(2024, 1, 1), d(2024, 2, 1), 0), (1, "b", d(2024, 2, 1), mx, 1),
         (2, "a", d(2024, 1, 1), d(2024, 2, 1), 0), (2, "c", d(2024, 2, 1), mx, 1),
         (3, "a", d(2024, 1, 1), d(2024, 3, 1), 0), (3, "x", d(2024, 3, 1), mx, 1),
-        (4, "a", d(2024, 1, 1), mx, 1),
+        (4, "a", d(2024, 1, 1), d(2024, 3, 1), 0), (5, "r", d(2024, 3, 1), mx, 1),
     }

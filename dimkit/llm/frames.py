@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.session import checkpoint_dir
+from dimkit.session import checkpoint_dir, work_root
 
 
 def column(name: str) -> Column:
@@ -20,6 +20,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and kept as Parquet in the shared folder, for large tables: a
+    checkpoint is not compressed. Spark drops the shuffle files of earlier steps only when the
+    driver's garbage is collected, so that is asked for here."""
+    spark, path = df.sparkSession, work_root(df.sparkSession, name)
+    df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: Column, how: str = "left", parts: int = 16) -> DataFrame:
     """Join ``rows`` with ``lookup``, which has one row per ``key``.
 

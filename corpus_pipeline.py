@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, one stored stage after another.
 
 Each stage takes (spark, docs, folder of tables) and returns the documents it keeps with all their
-columns; the last returns where every token piece lies. ``doc_id`` names a document: rows with the
-same one stay or go together.
+columns; the last returns where every token piece lies. Each row is a document of its own, also
+where rows share a ``doc_id`` or have none: stages decide by row.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.sizing import broadcast_if_small
+from dimkit.llm.frames import stored
 from dimkit.llm.exact_dups import exact_duplicates
 from dimkit.llm.language_id import UNDETERMINED, fit_languages, language
 from dimkit.llm.mixing import mix
@@ -32,20 +33,22 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group whose texts differ in white space at most."""
-    return _kept(docs, exact_duplicates(docs, "doc_id", "text").select("doc_id", "kept"))
+    docs = _numbered(docs)
+    return _without(docs, exact_duplicates(docs, "_key", "text").where("not kept"))
 
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates by SimHash."""
-    groups = simhash_groups(docs, "doc_id", "text", shingle=3, distance=3)
-    return _kept(docs, groups.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    docs = _numbered(docs)
+    return _without(docs, simhash_groups(docs, "_key", "text", shingle=3, distance=3).where("_key <> component_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix takes them: sources weigh 1, 2, 3 in turn."""
-    copies = mix(docs, "doc_id", "text", "source").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, docs.doc_id.eqNullSafe(copies._id))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    docs = _numbered(docs)
+    copies = mix(docs, "doc_id", "text", "source", carry=["_key"]).where("copies > 0").select(F.col("_key.row").alias("_row"), F.col("copies").alias("_copies"))
+    taken = docs.join(copies, docs._key.row == copies._row)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_key", "_row", "_copies", "_copy")
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -72,8 +75,13 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     return docs
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without the ids of which no row is ``kept``; few such ids are broadcast."""
-    gone = decisions.groupBy(F.col("doc_id").alias("_id")).agg(F.bool_or("kept").alias("_kept")).where("not _kept")
-    gone = broadcast_if_small(gone.select("_id"))
-    return docs.join(gone, docs.doc_id.eqNullSafe(gone._id), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a ``_key`` that no two rows share. Keys sort by ``doc_id``, null last."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return stored(docs.withColumn("_key", key), "numbered")
+
+
+def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``_key`` is in ``gone``; few of them are broadcast."""
+    gone = broadcast_if_small(gone.select(F.col("_key.row").alias("_row")))
+    return docs.join(gone, docs._key.row == gone._row, "left_anti").drop("_key")

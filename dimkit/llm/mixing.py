@@ -43,11 +43,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most: int) -> DataF
     )
 
 
-def mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[int] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[int] = (1, 2, 3), most: int = 3, seed: int = 0, carry: Sequence[str] = ()) -> DataFrame:
     """How often each document enters a mix in which every source comes near its target size.
 
-    Returns a row per input row: ``id_col``, ``size`` (words), ``source_size``, ``target`` (of
-    its source) and ``copies`` (0 to ``most``). Every document of a source should be taken
+    Returns a row per input row: ``id_col``, the columns named in ``carry``, ``size`` (words),
+    ``source_size``, ``target`` (of its source) and ``copies`` (0 to ``most``). Every document of a source should be taken
     target / source_size times. Whole copies are taken as they are; the fractions are rounded in
     pairs: size moves at random from one document to the other until one of them needs no
     rounding, and the other goes on to the next pair. A pair keeps its total size, so a source
@@ -61,6 +61,7 @@ def mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: S
         docs.select(
             column(id_col).alias("id"), column(source_col).alias("source"),
             F.coalesce(F.regexp_count(column(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            F.struct(F.lit(0).alias("_"), *[column(c) for c in carry]).alias("carry"),
         )
     )
     targets = saved(source_targets(sizes, weights, most))
@@ -73,7 +74,7 @@ def mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: S
     )
     drawn = _rounded(rows.where("part > 0"), seed)
     return rows.join(drawn, "row", "left").select(
-        F.col("id").alias(id_col), "size", "source_size", "target",
+        F.col("id").alias(id_col), *[F.col("carry").getField(c).alias(c) for c in carry], "size", "source_size", "target",
         (F.col("whole") + F.coalesce("taken", F.lit(0))).cast("int").alias("copies"),
     )
 

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkit.llm.byte_pairs import decoded, encoded
 from dimkit.llm.embedding_dups import near_duplicate_vectors
 from dimkit.llm.exact_dups import exact_duplicates, without_spaces
 from dimkit.llm.frames import saved
@@ -110,3 +111,15 @@ def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that documents share with another."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     return repeated_passages(docs, "doc_id", "text").withColumnRenamed("other_id", "other_doc_id")
+
+
+def byte_pair_documents(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Every document as byte-level token ids and as the text that these decode to, by their digests."""
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", encoded(F.col("text"), ranks).alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )

@@ -20,6 +20,7 @@ from dimkit.llm.passages import repeated_passages
 from dimkit.llm.simhash import simhash_groups
 from dimkit.llm.token_shards import read_shards, token_sequences, write_shards
 from dimkit.llm.warc import read_archives, write_archives
+from dimkit.llm.whitening import fit_whitening, usable, whitened
 from dimkit.session import work_root
 
 
@@ -123,3 +124,22 @@ def byte_pair_documents(spark: SparkSession, root: str, ranks: str | None = None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 foremost whitened components of every embedding, entries taken as whole 64ths."""
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").where(usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1000000)
+    rows = rows.select("vec_id", whole.alias("x"))
+    fit = fit_whitening(rows, "x", 16)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    sums, shares = F.lit(fit.sums).cast("array<long>"), F.lit((fit.variances / fit.total_variance).tolist()).cast("array<double>")
+    from_mean = F.zip_with("x", sums, lambda x, s: fit.n * x - s)
+    # Null where the sum of squares doesn't fit a long.
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
+    rows = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitened(F.col("x"), fit)).alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        shares[F.col("at")].alias("explained"), F.lit(fit.identity_error).alias("identity_error"),
+    )

@@ -207,6 +207,11 @@ def rejected_dates(extracts: DataFrame, spec: TableSpec) -> list[dt.date]:
     return sorted(r[0] for r in bad.collect())
 
 
+def without_dates(extracts: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The extracts of all other dates; the filter is pushed into the Parquet scan."""
+    return extracts.where(~F.col(DATE).isin([F.lit(d) for d in dates])) if dates else extracts
+
+
 def landing_report(extracts: DataFrame, landed: str = "ingested_at", late_after_hours: int = 24) -> DataFrame:
     """Per extract date: first and last landing time, rows, landing rank, whether it landed
     after a later extract (back-dated), and how many rows landed more than

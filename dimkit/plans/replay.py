@@ -1,10 +1,10 @@
-"""Backfills: applying many extracts in date order, each as one stored load.
+"""Backfills: applying many extracts in date order.
 
-Every step depends on the state the previous one stored, so the dates are walked in order on
-the driver (one entry per extract, never per row) while each load runs as a distributed job.
-Storing each state cuts the plan's lineage, so a long backfill does not grow its plan, and a
-lost executor only repeats the current load. Extracts that fail key validation are found for
-all dates at once, with one aggregation, before the walk starts.
+Extracts that fail key validation are found for all dates at once, with one aggregation. The others
+are then applied in one pass, key by key, and the result is stored as one load
+(:mod:`dimkit.operators.backfill`). Where every single load has to be stored or looked at,
+:func:`replay_type2` walks the dates on the driver (one entry per extract, never per row) while each
+load runs as a distributed job.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.validity import as_date
+from dimkit.operators import backfill as B
 from dimkit.operators import extracts as X
 from dimkit.operators import history as H
 from dimkit.operators import loads as L
@@ -57,22 +58,18 @@ def replay_type2(
     skip: set[dt.date] = frozenset(),
     null_safe: bool = False,
     before_load: Step | None = None,
-    prepare: Callable[[dt.date, DataFrame], DataFrame] | None = None,
 ) -> list[dt.date]:
     """Apply the extract of each date in ``dates`` (ascending) as a stored Type 2 load.
 
     An empty store is created from the first applied extract, every row and column kept.
-    Dates in ``skip`` are left out. ``prepare`` may clean an extract before it is applied;
-    ``before_load`` sees each date, the store and the source before the load. Returns the
-    applied dates.
+    Dates in ``skip`` are left out. ``before_load`` sees each date, the store and the source
+    before the load. Returns the applied dates.
     """
     applied = []
     for d in sorted(dates):
         if d in skip:
             continue
         source = extract_for(extracts, d)
-        if prepare is not None:
-            source = prepare(d, source)
         if before_load is not None:
             before_load(d, store, source)
         if not store.exists():
@@ -99,12 +96,10 @@ def subscriber_replay_store(spark: SparkSession, root: str) -> DimensionStore:
 
 def _subscriber_replay(spark: SparkSession, root: str) -> DimensionStore:
     extracts = table(spark, root, SUBSCRIBER_EXTRACTS)
-    dates = extract_dates(extracts)
-    rejected = set(X.rejected_dates(extracts, SUBSCRIBER))
+    rejected = X.rejected_dates(extracts, SUBSCRIBER)
     store = DimensionStore(spark, work_root(spark, "subscriber_dimension"))
-    store.write_type2(table(spark, root, SUBSCRIBER_HISTORY))
+    store.write_type2(B.apply_extracts(table(spark, root, SUBSCRIBER_HISTORY), X.without_dates(extracts, rejected), SUBSCRIBER))
     _note(store, "rejected", rejected)
-    replay_type2(store, extracts, SUBSCRIBER, dates, rejected)
     return store
 
 
@@ -128,7 +123,10 @@ def _plan_replay(spark: SparkSession, root: str) -> DimensionStore:
     rejected = set(X.rejected_dates(extracts, PLAN_HISTORY))
     store = DimensionStore(spark, work_root(spark, "plan_dimension"))
     _note(store, "rejected", rejected)
-    replay_type2(store, extracts, PLAN_HISTORY, dates, rejected)
+    accepted = [d for d in dates if d not in rejected]
+    if accepted:
+        first = V.stamp_validity(extract_for(extracts, accepted[0]), accepted[0])
+        store.write_type2(B.apply_extracts(first, X.without_dates(extracts, [*rejected, accepted[0]]), PLAN_HISTORY))
     return store
 
 
@@ -181,6 +179,17 @@ def load_change_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_extract_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The subscriber dimension after every extract, each cleaned first, applied in date order."""
+    return clean_replay_store(spark, root).read()
+
+
+def clean_replay_store(spark: SparkSession, root: str) -> DimensionStore:
+    """:func:`clean_extract_replay`'s table; one of unchanged inputs built earlier in the same application is
+    reused."""
+    return _reuse(spark, root, "clean", (SUBSCRIBER_EXTRACTS, SUBSCRIBER_HISTORY), lambda: _clean_replay(spark, root))
+
+
+def _clean_replay(spark: SparkSession, root: str) -> DimensionStore:
     """Backfill that cleans each extract first: repeats collapse, NULL and conflicting keys go
     to quarantine, the rest is applied. No extract is rejected whole.
 
@@ -189,20 +198,13 @@ def clean_extract_replay(spark: SparkSession, root: str) -> DataFrame:
     rows the loads then read by partition).
     """
     extracts = table(spark, root, SUBSCRIBER_EXTRACTS)
-    dates = extract_dates(extracts)
     store = DimensionStore(spark, work_root(spark, "subscriber_dimension"))
-    store.write_type2(table(spark, root, SUBSCRIBER_HISTORY))
     classified = f"{store.path}_classified"
     rows = X.classify_rows(extracts, SUBSCRIBER, within=["extract_date"])
     rows.write.mode("errorifexists").partitionBy("extract_date", "reason").parquet(classified)
-    stored = spark.read.schema(rows.schema).parquet(classified)
-
-    def loadable(d: dt.date, _: DataFrame) -> DataFrame:
-        part = stored.where((F.col("extract_date") == F.lit(d)) & (F.col("reason") == X.LOADABLE))
-        return part.select(*extracts.columns)
-
-    replay_type2(store, extracts, SUBSCRIBER, dates, prepare=loadable)
-    return store.read()
+    loadable = spark.read.schema(rows.schema).parquet(classified).where(F.col("reason") == X.LOADABLE).select(*extracts.columns)
+    store.write_type2(B.apply_extracts(table(spark, root, SUBSCRIBER_HISTORY), loadable, SUBSCRIBER))
+    return store
 
 
 def subscriber_scd1_series(spark: SparkSession, root: str) -> DataFrame:

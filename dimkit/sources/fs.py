@@ -55,6 +55,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file, or a folder with all it holds. Nothing happens if ``path`` does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     fs, hpath = _fs_and_path(spark, path)

@@ -16,6 +16,7 @@ on any Hadoop file system:
 * A Type 2 load may be a *snapshot*: it holds the whole table, closed versions included.
   Readers then start from the newest committed snapshot, so the number of folders a read lists
   stays bounded however many loads a table has had (:meth:`DimensionStore.write_snapshot`).
+* :meth:`DimensionStore.remove_superseded` frees what readers of the current table don't need.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ _LOAD = "load_id="
 #: the load's change feed without recomputing anything.
 CHANGE = "_change_type"
 
+# Folders of the loads that this process began to write. No other folder is ever deleted.
+_OWN_LOADS: set[str] = set()
+
 
 class DimensionStore:
     """One stored table at ``path``."""
@@ -107,6 +111,7 @@ class DimensionStore:
         if tag is not None:
             # Written before the data: a tag only counts once its load is committed.
             fs.write_text(self.spark, f"{self.path}/_tags/{n}", tag)
+        _OWN_LOADS.add(self._load_dir(n))
         return self._load_dir(n)
 
     def tags(self) -> dict[str, int]:
@@ -123,9 +128,11 @@ class DimensionStore:
         marked = {int(n) for n in fs.list_files(self.spark, f"{self.path}/_snapshots") if n.isdigit()}
         return [n for n in self.committed_loads() if n in marked]
 
-    def write_snapshot(self) -> int:
-        """Rewrite the whole table as one load; later reads list only the loads from here on."""
-        table = self.read()
+    def write_snapshot(self, table: DataFrame | None = None) -> int:
+        """Rewrite the whole table as one load; later reads list only the loads from here on.
+
+        Given ``table``, the stored table becomes that: for corrections that reach closed history."""
+        table = self.read() if table is None else table
         target = self._begin(table, TYPE2)
         n = int(target.rsplit("=", 1)[1])
         fs.write_text(self.spark, f"{self.path}/_snapshots/{n}", "")
@@ -151,7 +158,45 @@ class DimensionStore:
         table.write.mode("errorifexists").parquet(target)
         return self._committed_now(n)
 
+    # ----------------------------------------------------------------- clearing
+    def superseded(self) -> list[str]:
+        """Folders and files that no reader of the current table needs: rows that a later load holds
+        too, and loads that never completed."""
+        committed = self._load_ids(committed=True)
+        unneeded = [self._load_dir(n) for n in self._load_ids(committed=False) if n not in committed]
+        newest_snapshot = max(self.snapshots(), default=0)
+        for n in committed[:-1]:
+            folder = self._load_dir(n)
+            if self.kind() == PLAIN:
+                unneeded += [f"{folder}/{f}" for f in fs.list_files(self.spark, folder) if f != "_SUCCESS"]
+            else:
+                parts = [p for p in fs.list_dirs(self.spark, folder) if p.startswith(f"{FLAG}=")]
+                unneeded += [f"{folder}/{p}" for p in parts if n < newest_snapshot or p == f"{FLAG}=1"]
+        return unneeded
+
+    def remove_superseded(self) -> list[str]:
+        """Delete what :meth:`superseded` names, as far as loads of this process wrote it.
+
+        Returns the rest, which earlier processes wrote: whoever looks after the storage can delete it.
+        The current table stays readable throughout, so a removal that stopped is simply run again.
+        Markers and tags of complete loads stay, so that no load is applied twice. No other load of this
+        table may run meanwhile. Feeds of earlier loads (:meth:`read_changes`) go with their rows.
+        """
+        left = []
+        for path in self.superseded():
+            if any(path == own or path.startswith(own + "/") for own in _OWN_LOADS):
+                fs.delete(self.spark, path)
+            else:
+                left.append(path)
+        return left
+
     # ------------------------------------------------------------------ reading
+    def stored_rows(self) -> DataFrame:
+        """Every row in the table's data files as often as it is stored, superseded copies included."""
+        schema = self.schema()
+        files = self.spark.read.schema(schema).option("basePath", self.path).parquet(f"{self.path}/{_LOAD}*")
+        return files.select(*[files[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
     def read(self) -> DataFrame:
         """The table as of its newest complete load, each version once, with its full schema."""
         loads = self.committed_loads()

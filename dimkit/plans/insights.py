@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkit.operators import quality as Q
+from dimkit.operators.persons import person_pairs
 from dimkit.operators.propensity import change_propensity
-from dimkit.plans.tables import PLAN_EXTRACTS, SUBSCRIBER_EXTRACTS, SUBSCRIBER_HISTORY, extract_dates, table
+from dimkit.plans.tables import MIGRATED_LINES, PLAN_EXTRACTS, SUBSCRIBER_EXTRACTS, SUBSCRIBER_HISTORY, extract_dates, table
 from dimkit.spec import PLAN_HISTORY, SUBSCRIBER
 
 
@@ -17,6 +18,13 @@ def duplicate_subscriber_matching(spark: SparkSession, root: str) -> DataFrame:
     return Q.duplicate_groups(table(spark, root, SUBSCRIBER_EXTRACTS))
 
 
+def duplicate_subscriber_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of keys that denote one person, among lines taken over from another brand and subscribers."""
+    columns = ["subscriber_id", "full_name", "email", "address"]
+    records = table(spark, root, MIGRATED_LINES).select(*columns).unionByName(table(spark, root, SUBSCRIBER_EXTRACTS).select(*columns))
+    return person_pairs(records, "subscriber_id").withColumnsRenamed({"key_1": "subscriber_id_1", "key_2": "subscriber_id_2"})
+
+
 def extract_anomaly_detection(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
     """Per extract of the subscriber and plan tables and per health metric: its value, the norm
     learned from the earlier extracts, a robust z-score and whether it is anomalous."""

@@ -13,6 +13,8 @@ SUBSCRIBER_EXTRACTS = "subscriber_extracts"
 SUBSCRIBER_HISTORY = "subscriber_history"
 PLAN_EXTRACTS = "plan_extracts"
 USAGE_EVENTS = "usage_events"
+MIGRATED_LINES = "migrated_lines"
+MIGRATED_LINE_MONTHS = "migrated_line_months"
 LOAD_CONTROL = "load_control"
 
 #: The stored dimension each extract table loads into, when one exists already.

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkit.operators import quality as Q
+from dimkit.operators.change_ranking import rank_changes
 from dimkit.operators.persons import person_pairs
 from dimkit.operators.propensity import change_propensity
-from dimkit.plans.tables import MIGRATED_LINES, PLAN_EXTRACTS, SUBSCRIBER_EXTRACTS, SUBSCRIBER_HISTORY, extract_dates, table
+from dimkit.plans.tables import MIGRATED_LINE_MONTHS, MIGRATED_LINES, PLAN_EXTRACTS, SUBSCRIBER_EXTRACTS, SUBSCRIBER_HISTORY, extract_dates, table
+from dimkit.session import checkpoint_dir
 from dimkit.spec import PLAN_HISTORY, SUBSCRIBER
 
 
@@ -40,3 +42,11 @@ def change_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     model trained on earlier extract-to-extract changes and the stored version history."""
     ex = table(spark, root, SUBSCRIBER_EXTRACTS)
     return change_propensity(spark, ex, table(spark, root, SUBSCRIBER_HISTORY), SUBSCRIBER, extract_dates(ex))
+
+
+def change_propensity_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Which lines changed plan or status in the latest month, and how likely a model of the months before
+    held that. The log tells how well it ranked them."""
+    checkpoint_dir(spark)
+    months = table(spark, root, MIGRATED_LINE_MONTHS)
+    return rank_changes(months, "subscriber_id", extract_dates(months))

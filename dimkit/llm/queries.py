@@ -99,7 +99,8 @@ def training_order(spark: SparkSession, root: str, tokenizer: str | None = None)
     docs, folder = spark.read.parquet(f"{root}/documents.parquet"), work_root(spark, "shards")
     sequences = token_sequences(docs, "doc_id", "text", tokenizer or _tokenizer(), 2048, end_id=1)
     placed = write_shards(sequences, folder, end_id=1)
-    return read_shards(spark, folder, 2048).drop("ids").join(placed, "slot").select(
+    read = read_shards(spark, folder, 2048).select("slot", F.crc32("ids").alias("ids_crc32"))
+    return read.join(placed, "slot").select(
         "slot", F.expr("slot div 4096").alias("shard"), (F.col("slot") % 4096 * 4096).alias("byte_offset"), "ids_crc32", "doc_ids"
     )
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,17 +113,13 @@ def write_shards(sequences: DataFrame, folder: str, end_id: int, per_shard: int
     return placed.select("slot", "doc_ids")
 
 
-def read_shards(spark: SparkSession, folder: str, length: int, per_shard: int = 4096) -> DataFrame:
-    """(slot, ids_crc32, ids) of every sequence of ``length`` ids in the shards of ``folder``."""
+def read_shards(spark: SparkSession, folder: str, length: int, per_shard: int = 4096, first_slot: int = 0) -> DataFrame:
+    """(slot, ids) of the sequences of ``length`` ids in the shards of ``folder``, from ``first_slot`` on.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
-                data, size = content.as_buffer(), 2 * length
-                for at in range(0, data.size, 1024 * size):
-                    own = [data.slice(i, size).to_pybytes() for i in range(at, min(at + 1024 * size, data.size), size)]
-                    slots = shard * per_shard + at // size + np.arange(len(own))
-                    yield pa.record_batch([slots, pa.array([zlib.crc32(x) for x in own], pa.int64()), pa.array(own, pa.binary())], ["slot", "ids_crc32", "ids"])
-
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(F.regexp_extract("path", "shard=([0-9]+)", 1).cast("long").alias("shard"), "content").mapInArrow(read, "slot long, ids_crc32 long, ids binary")
+    ``ids`` are little-endian 16-bit numbers. Earlier shards aren't opened, so reading can resume anywhere.
+    """
+    size = 2 * length
+    files = spark.read.format("binaryFile").load(folder).where(F.col("shard") >= first_slot // per_shard)
+    record = f"struct(bigint(shard) * {per_shard} + i AS slot, substring(content, i * {size} + 1, {size}) AS ids)"
+    records = files.selectExpr(f"inline(transform(sequence(0, int(length(content) / {size}) - 1), i -> {record}))")
+    return records.where(F.col("slot") >= first_slot)

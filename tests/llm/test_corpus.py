@@ -131,6 +131,14 @@ def test_shards_round_trip(spark, documents):
     expected = Counter(t for _, x in rows for t in plain.encode(x or "", add_special_tokens=False).ids)
     found = Counter(np.concatenate([np.frombuffer(r.ids, "<u2") for r in stored]).tolist())
     assert found[1] > 60 and found - Counter({1: found[1]}) == expected
+    # A document's ids are those of the slots that name it, and reading resumes at any slot.
+    ids = {r.slot: np.frombuffer(r.ids, "<u2").tolist() for r in stored}
+    named = {d: [ids[r.slot] for r in placed.collect() if d in r.doc_ids] for d in (0, 33)}
+    for d, sequences in named.items():
+        want = Counter(plain.encode(rows[d][1], add_special_tokens=False).ids)
+        assert not want - Counter(t for one in sequences for t in one)
+    rest = read_shards(spark, folder, 32, per_shard=8, first_slot=13).collect()
+    assert {r.slot: np.frombuffer(r.ids, "<u2").tolist() for r in rest} == {slot: own for slot, own in ids.items() if slot >= 13}
 
 
 def test_archives_round_trip(spark):

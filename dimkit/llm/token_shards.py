@@ -120,6 +120,9 @@ def read_shards(spark: SparkSession, folder: str, length: int, per_shard: int =
     """
     size = 2 * length
     files = spark.read.format("binaryFile").load(folder).where(F.col("shard") >= first_slot // per_shard)
-    record = f"struct(bigint(shard) * {per_shard} + i AS slot, substring(content, i * {size} + 1, {size}) AS ids)"
-    records = files.selectExpr(f"inline(transform(sequence(0, int(length(content) / {size}) - 1), i -> {record}))")
+    # In two steps, because every cut copies all that it cuts from.
+    part = f"struct(bigint(shard) * {per_shard} + i * 64 AS slot, substring(content, i * {64 * size} + 1, {64 * size}) AS content)"
+    parts = files.selectExpr(f"inline(transform(sequence(0, int((length(content) - 1) / {64 * size})), i -> {part}))")
+    record = f"struct(slot + i AS slot, substring(content, i * {size} + 1, {size}) AS ids)"
+    records = parts.selectExpr(f"inline(transform(sequence(0, int(length(content) / {size}) - 1), i -> {record}))")
     return records.where(F.col("slot") >= first_slot)

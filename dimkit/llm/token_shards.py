@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from dimkit.llm.frames import column, saved
+from dimkit.llm.frames import column, stored
 from dimkit.llm.token_ids import word_tokenizer
 from dimkit.llm.words import slices
 
@@ -87,8 +87,8 @@ def write_shards(sequences: DataFrame, folder: str, end_id: int, per_shard: int
     of shards and sorted by slot. Spark's own writer commits the files; each sequence's last id,
     always ``end_id``, is the separator it puts after each record.
     """
-    stored = saved(sequences.withColumn("task", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()))
-    counts = {r.task: r["count"] for r in stored.groupBy("task").count().collect()}  # one per task
+    kept = stored(sequences.withColumn("task", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()), "sequences")
+    counts = {r.task: r["count"] for r in kept.groupBy("task").count().collect()}  # one per task
     before = np.concatenate([[0], np.cumsum([counts[t] for t in sorted(counts)])])
     start, n = dict(zip(sorted(counts), before.tolist())), int(before[-1])
 
@@ -104,7 +104,7 @@ def write_shards(sequences: DataFrame, folder: str, end_id: int, per_shard: int
                 some = batch.slice(part, 1024)
                 yield pa.record_batch([some.column("shard"), pa.array(map(expand.decompress, some.column("tokens").to_pylist()), pa.binary())], ["shard", "ids"])
 
-    placed = stored.withColumn("slot", slot("task", "row"))
+    placed = kept.withColumn("slot", slot("task", "row"))
     ordered = placed.select("slot", F.expr(f"slot div {per_shard}").alias("shard"), "tokens").repartitionByRange("shard").sortWithinPartitions("shard", "slot")
     (
         ordered.mapInArrow(unpack, "shard long, ids binary").select("shard", F.col("ids").cast("string").alias("value"))

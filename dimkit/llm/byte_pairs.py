@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 #: space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED = 1 << 19  # pieces whose ids a worker remembers
+REMEMBERED = 1 << 16  # latest pieces whose ids a worker remembers, and as many from before those
 LONGEST_REMEMBERED = 64  # characters of such a piece
 BLOCK = 1 << 16  # bytes of a piece searched at a time
 
@@ -46,13 +46,15 @@ class BytePairs(dict):
         for token, rank in self.ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.before: dict[str, bytes] = {}
+        self.fits = lru_cache(1 << 17)(self._fits)
         self.shorter = cache(self._shorter)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.merged(piece.encode()), "<u4").tobytes()
+        ids = self.before.get(piece) or np.array(self.merged(piece.encode()), "<u4").tobytes()
         if len(piece) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED:  # what comes up again is taken over from there
+                self.before = dict(self)
                 self.clear()
             self[piece] = ids
         return ids

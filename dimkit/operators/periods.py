@@ -45,6 +45,21 @@ def with_values_of(periods: DataFrame, versions: DataFrame, key: str, value: str
     return pieces.select("*", F.col("p.value").alias(value), "p.start", "p.end").drop("p")
 
 
+def held_together(versions: DataFrame, persons: DataFrame, key: str, value: str) -> DataFrame:
+    """(person_id, lines, start, end): the different (key, value) pairs that each person held, day by day.
+
+    ``persons`` names the person (``person``) of each ``key`` that belongs to one with several; every other
+    non-NULL key is a person of its own. Days on which a person held nothing are left out.
+    """
+    known = versions.where(F.col(key).isNotNull() & (F.col(START) < F.col(END)))
+    owned = known.join(persons.withColumnRenamed("key", key), key, "left").withColumn("person_id", F.coalesce("person", key))
+    line = F.struct(F.col(START).alias("start"), F.col(END).alias("end"), F.struct(key, value).alias("line"))
+    cuts = owned.groupBy("person_id").agg(F.collect_set(line).alias("vs")).withColumn("cuts", F.expr("array_sort(array_union(vs.start, vs.end))"))
+    lines = "array_sort(array_distinct(transform(filter(vs, v -> v.start <= cuts[i] AND v.end > cuts[i]), v -> v.line)))"
+    piece = f"explode(transform(sequence(0, size(cuts) - 2), i -> struct({lines} AS lines, cuts[i] AS start, cuts[i + 1] AS end))) AS p"
+    return cuts.selectExpr("person_id", piece).select("person_id", "p.*").where("size(lines) > 0")
+
+
 def merged(periods: DataFrame, key: str) -> DataFrame:
     """One row for each longest run of adjoining periods of a key that are equal in all other columns."""
     values = [c for c in periods.columns if c not in (key, "start", "end")]

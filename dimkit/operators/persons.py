@@ -37,3 +37,22 @@ def person_pairs(records: DataFrame, key: str) -> DataFrame:
     other = signed.select("by_email", "text", F.col("key").alias("key_2"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"))
     pairs = one.join(other, ["by_email", "text", "block"]).where("key_1 < key_2")
     return pairs.groupBy("key_1", "key_2").agg(F.max("by_email").alias("by_email"), F.max(~F.col("by_email")).alias("by_address"))
+
+
+def linked_groups(pairs: DataFrame) -> DataFrame:
+    """(key, person) for every key in ``pairs`` (a, b): the smallest key that it is linked to, also through
+    others.
+
+    Each step gives every key the smallest person among its neighbours, then that person's own; so chains
+    shorten by half, and the steps needed grow with the logarithm of the longest one.
+    """
+    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    persons = links.groupBy("a").agg(F.least("a", F.min("b")).alias("person")).withColumnRenamed("a", "key").checkpoint()
+    while True:
+        near = links.join(persons, F.col("b") == F.col("key")).select(F.col("a").alias("key"), "person")
+        near = near.unionByName(persons).groupBy("key").agg(F.min("person").alias("person")).checkpoint()
+        above = near.select(F.col("key").alias("person"), F.col("person").alias("first"))
+        after = near.join(above, "person").select("key", F.col("first").alias("person")).checkpoint()
+        if after.join(persons, ["key", "person"], "left_anti").isEmpty():
+            return after
+        persons = after

@@ -71,3 +71,10 @@ def test_pairs_of_the_tables(spark, folder):
 
 def test_no_records(spark):
     assert persons.person_pairs(spark.createDataFrame([], SCHEMA), "id").isEmpty()
+
+
+def test_groups_linked_through_others(spark):
+    chain = [(i, i + 1) for i in range(40)] + [(90, 70), (80, 90), (70, 80)]
+    got = {r.key: r.person for r in persons.linked_groups(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert got == {**dict.fromkeys(range(41), 0), 70: 70, 80: 70, 90: 70}
+    assert persons.linked_groups(spark.createDataFrame([], "a long, b long")).isEmpty()

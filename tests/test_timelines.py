@@ -11,6 +11,8 @@ import pytest
 from dimkit.operators import periods as P
 from dimkit.plans import timelines
 from dimkit.plans.replay import clean_extract_replay, plan_history_replay, subscriber_history_replay
+from dimkit.plans.insights import duplicate_subscriber_pairs
+from dimkit.plans.tables import MIGRATED_LINE_MONTHS, extract_dates, table
 from tests.conftest import data_dir
 
 DAY = dt.timedelta(1)
@@ -97,3 +99,33 @@ def test_account_peaks(spark, folder):
 def test_no_versions(spark):
     empty = spark.createDataFrame([], "line long, effective_start_date date, effective_end_date date, account long")
     assert P.merged(P.days_covered(empty, "line", "account"), "line").isEmpty() and P.peak_counts(empty, "line", "account").isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_one_timeline_a_person(spark, folder):
+    root = data_dir(folder)
+    person = {}
+    pairs = [tuple(r)[:2] for r in duplicate_subscriber_pairs(spark, root).collect()]
+    for _ in pairs:  # more often than any chain is long
+        before = dict(person)
+        for a, b in pairs:
+            person[a] = person[b] = min(person.get(a, a), person.get(b, b))
+        if person == before:
+            break
+    months = table(spark, root, MIGRATED_LINE_MONTHS)
+    following = dict(zip(dates := extract_dates(months), [*dates[1:], OPEN]))
+    held = [tuple(r) for r in clean_extract_replay(spark, root).select("subscriber_id", "effective_start_date", "effective_end_date", "plan_id").collect()]
+    held += [(r.subscriber_id, r.extract_date, following[r.extract_date], r.plan_id) for r in months.collect()]
+    lines = {}
+    for key, start, end, plan in held:
+        if key is not None:
+            for day in days((start, end)):
+                lines.setdefault(person.get(key, key), {}).setdefault(day, set()).add((key, plan))
+    want = set()
+    for who, own in lines.items():
+        for _, run in groupby(enumerate(sorted(own)), key=lambda d: (sorted(own[d[1]], key=str), d[1].toordinal() - d[0])):
+            run = [day for _, day in run]
+            order = sorted(own[run[0]], key=lambda line: (line[0], line[1] is not None, line[1] or 0))
+            want.add((who, run[0], OPEN if run[-1] + DAY == LAST else run[-1] + DAY, tuple(order)))
+    got = [(r.person_id, r.period_start, r.period_end, tuple(map(tuple, r.lines))) for r in timelines.merged_subscriber_history(spark, root).collect()]
+    assert len(got) == len(set(got)) and set(got) == want

@@ -52,7 +52,7 @@ def control_row_resolve(spark: SparkSession, root: str) -> DataFrame:
 def resolve(spark: SparkSession, root: str, name: str, control: DataFrame | None = None) -> ControlRow:
     """The resolved settings of one table (a single small row brought to the driver)."""
     control = table(spark, root, LOAD_CONTROL) if control is None else control
-    rows = C.resolve_control(control.where(F.col("table_name") == name)).collect()
+    rows = C.resolve_control(control.where(F.col("table_name").eqNullSafe(name))).collect()
     if not rows:
         return ControlRow(name, "no_match", None, None, None)
     r = rows[0]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 START = "effective_start_date"
@@ -22,9 +22,9 @@ OPEN_END_DATE = dt.date(9999, 12, 31)
 
 
 def as_date(value: dt.date | str | None) -> dt.date:
-    """Resolve a load date once per load; ``None`` means today."""
+    """Resolve a load date once per load; ``None`` means today in the session's time zone."""
     if value is None:
-        return dt.date.today()
+        return SparkSession.active().sql("SELECT current_date()").first()[0]
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

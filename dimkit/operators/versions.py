@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,15 +114,37 @@ def key_match(target: DataFrame, source: DataFrame, keys) -> DataFrame:
     return t.join(s, keys, "inner")
 
 
-def _changed_open(target: DataFrame, source: DataFrame, spec: TableSpec, null_safe: bool, how: str) -> DataFrame:
-    """Open versions that changed against some source row of their key (``left_semi``) or not (``left_anti``)."""
-    open_rows = current_rows(target)
-    s = source.select(*spec.keys, *spec.tracked).where(_keys_present(spec.keys))
-    t = open_rows.alias("t")
-    s = s.alias("s")
-    cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in spec.keys]
-    cond.append(changed(lambda c: F.col(f"t.{c}"), lambda c: F.col(f"s.{c}"), spec.tracked, null_safe))
-    return t.join(s, reduce(lambda a, b: a & b, cond), how).select(*[F.col(f"t.{c}") for c in target.columns])
+def _spans(spec: TableSpec) -> list[Column]:
+    """Aggregates over a key's source rows: their number, and each tracked column's least and
+    greatest value and count of values."""
+    spans = [F.count("*").alias(_T + "rows")]
+    for i, c in enumerate(spec.tracked):
+        spans += [F.min(c).alias(f"{_T}min{i}"), F.max(c).alias(f"{_T}max{i}"), F.count(c).alias(f"{_T}n{i}")]
+    return spans
+
+
+def _differs(spec: TableSpec, null_safe: bool) -> Column:
+    """Whether a version differs from any of its key's source rows, told from their :func:`_spans`.
+
+    A value differs from some of several exactly when it differs from the least or the greatest.
+    """
+    tests = []
+    for i, c in enumerate(spec.tracked):
+        least, most, n = (F.col(f"{_T}{part}{i}") for part in ("min", "max", "n"))
+        test = F.coalesce((F.col(c) != least) | (F.col(c) != most), F.lit(False))
+        if null_safe:
+            test = test | F.when(F.col(c).isNull(), n > 0).otherwise(n < F.col(_T + "rows"))
+        tests.append(test)
+    return F.coalesce(reduce(lambda a, b: a | b, tests), F.lit(False))
+
+
+def _compared(target: DataFrame, source: DataFrame, spec: TableSpec, null_safe: bool) -> DataFrame:
+    """The open versions that have a key, with a last column that says whether they changed."""
+    spans = source.where(_keys_present(spec.keys)).groupBy(*spec.keys).agg(*_spans(spec))
+    open_rows = current_rows(target).where(_keys_present(spec.keys))
+    return open_rows.join(spans, list(spec.keys), "left").select(
+        *[open_rows[f"`{c}`"] for c in target.columns], _differs(spec, null_safe).alias(_T + "changed")
+    )
 
 
 def expire_changed(
@@ -132,11 +154,12 @@ def expire_changed(
 
     A version counts as changed when it differs from any source row of its key. Closed rows,
     unchanged open rows, NULL-key rows and keys absent from the source are returned as they are.
+    Only open versions are joined, with one row per source key; the others never leave their task.
     """
-    not_open = target.where(~(F.col(FLAG) == 1) | F.col(FLAG).isNull())
-    closed_now = _changed_open(target, source, spec, null_safe, "left_semi").withColumns(closed_validity(load_date))
-    still_open = _changed_open(target, source, spec, null_safe, "left_anti")
-    return not_open.unionByName(closed_now).unionByName(still_open)
+    compared = _compared(target, source, spec, null_safe)
+    closed = {c: F.when(F.col(_T + "changed"), value).otherwise(F.col(c)) for c, value in closed_validity(load_date).items()}
+    others = target.where(~(F.col(FLAG) == 1) | F.col(FLAG).isNull() | ~_keys_present(spec.keys))
+    return others.unionByName(compared.withColumns(closed).drop(_T + "changed"))
 
 
 def new_keys(target: DataFrame, source: DataFrame, spec: TableSpec, load_date: dt.date) -> DataFrame:
@@ -162,6 +185,31 @@ def successor_versions(
     return version_projection(lacking, staged.schema, spec, load_date)
 
 
+def successors(
+    target: DataFrame, source: DataFrame, spec: TableSpec, load_date: dt.date, null_safe: bool = False
+) -> DataFrame:
+    """What :func:`successor_versions` adds after :func:`expire_changed` and :func:`new_keys`.
+
+    Found without these: keys and tracked columns of both tables are dealt once by key, and windows
+    over the key tell which keys have stored versions but none that stays open.
+    """
+    shaped = version_projection(source, target.schema, spec, load_date)
+    columns = [*spec.keys, *spec.tracked]
+    both = (
+        target.where(_keys_present(spec.keys)).select(*columns, (F.col(FLAG) == 1).alias(_T + "open"), F.lit(False).alias(_T + "new"))
+        .unionByName(shaped.where(_keys_present(spec.keys)).select(*columns, F.lit(False).alias(_T + "open"), F.lit(True).alias(_T + "new")))
+    )
+    key, new = Window.partitionBy(*spec.keys), F.col(_T + "new")
+    spans = {_T + "rows": F.count_if(new).over(key)}
+    for i, c in enumerate(spec.tracked):
+        told = F.when(new, F.col(c))
+        spans |= {f"{_T}min{i}": F.min(told).over(key), f"{_T}max{i}": F.max(told).over(key), f"{_T}n{i}": F.count(told).over(key)}
+    stays = F.coalesce(F.col(_T + "open"), F.lit(False)) & ~_differs(spec, null_safe)
+    judged = both.withColumns(spans).withColumns({_T + "known": F.bool_or(~new).over(key), _T + "stays": F.bool_or(stays).over(key)})
+    lacking = judged.where(new & F.col(_T + "known") & ~F.col(_T + "stays")).select(*columns)
+    return version_projection(lacking.unionByName(shaped.where(~_keys_present(spec.keys)).select(*columns)), target.schema, spec, load_date)
+
+
 def load_actions(target: DataFrame, source: DataFrame, spec: TableSpec, null_safe: bool = False) -> DataFrame:
     """What a Type 2 load would do to each non-NULL key, without doing it.
 
@@ -174,7 +222,7 @@ def load_actions(target: DataFrame, source: DataFrame, spec: TableSpec, null_saf
     src_keys = source.where(ok).select(*spec.keys).distinct().withColumn("__in_src", F.lit(True))
     stored = target.where(ok).groupBy(*spec.keys).agg(F.max((F.col(FLAG) == 1).cast("int")).alias("__has_open"))
     changed_keys = (
-        _changed_open(target, source, spec, null_safe, "left_semi").select(*spec.keys).distinct().withColumn("__chg", F.lit(True))
+        _compared(target, source, spec, null_safe).where(_T + "changed").select(*spec.keys).distinct().withColumn("__chg", F.lit(True))
     )
     j = src_keys.join(stored, list(spec.keys), "full").join(changed_keys, list(spec.keys), "left")
     action = (

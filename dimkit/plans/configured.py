@@ -130,41 +130,50 @@ def _extract(df: DataFrame, load_date: dt.date) -> DataFrame:
 
 def configured_table_load(
     spark: SparkSession, root: str, name: str = SUBSCRIBER_EXTRACTS, load_date=DEFAULT_LOAD_DATE,
-    silver_root: str | None = None, non_scd: str = "skip",
+    silver_root: str | None = None, non_scd: str = "skip", control_path: str | None = None, template: str = FLAT,
 ) -> DataFrame:
     """Load one table for one date as its control row says and return the stored table.
 
+    ``control_path`` is a control file (CSV or Parquet, see :func:`read_control`) used instead of the
+    control table in ``root``; ``template`` says where below ``root`` a table's extract lies.
+
     A skipped table, or a Type 2 extract rejected for NULL or repeated keys, returns no rows (with
     the schema the table would have had). A Type 1 extract with such keys, a back-dated load and
     configuration errors raise before anything is written.
     """
     d = as_date(load_date)
     silver = silver_root or work_root(spark, "silver")
+    control = read_control(spark, control_path) if control_path else None
     try:
-        store = run_configured_load(spark, root, name, d, silver, non_scd)
+        store = run_configured_load(spark, root, name, d, silver, non_scd, control, template)
     except (Skipped, LoadRejected) as e:
         # Nothing loaded: skipped by the control row, or the extract's keys were rejected.
-        if isinstance(e, BackDatedLoad) or isinstance(e, LoadRejected) and resolve(spark, root, name).strategy != "scd2":
+        if isinstance(e, BackDatedLoad) or isinstance(e, LoadRejected) and resolve(spark, root, name, control).strategy != "scd2":
             raise
-        schema = bronze_scan(spark, root, name).schema if fs.exists(spark, table_path(root, name)) else T.StructType([])
+        found = fs.exists(spark, table_path(root, name, template))
+        schema = bronze_scan(spark, root, name, template).schema if found else T.StructType([])
         return spark.createDataFrame([], version_schema(schema))
     return store.read()
 
 
-def active_tables_load(spark: SparkSession, root: str, load_date=DEFAULT_LOAD_DATE, silver_root: str | None = None) -> DataFrame:
+def active_tables_load(
+    spark: SparkSession, root: str, load_date=DEFAULT_LOAD_DATE, silver_root: str | None = None,
+    control_path: str | None = None, template: str = FLAT,
+) -> DataFrame:
     """Run the configured load of every table with a counted control row; one outcome row each.
 
     Tables load one after another and independently: a failure is reported and the next table
     still loads. ``rows_written`` is the stored table's row count after a successful load.
+    ``control_path`` and ``template`` are those of :func:`configured_table_load`.
     """
     d = as_date(load_date)
     silver = silver_root or work_root(spark, "silver")
-    control = table(spark, root, LOAD_CONTROL)
+    control = read_control(spark, control_path) if control_path else table(spark, root, LOAD_CONTROL)
     resolved = C.resolve_control(control.where(C.counts(control))).select("table_name", "strategy").collect()
     out = []
     for r in sorted(resolved, key=lambda r: (r.table_name is None, r.table_name or "")):
         try:
-            store = run_configured_load(spark, root, r.table_name, d, silver)
+            store = run_configured_load(spark, root, r.table_name, d, silver, control=control, template=template)
             out.append((r.table_name, "loaded", r.strategy, store.read().count(), None))
         except Skipped:
             out.append((r.table_name, "skipped", r.strategy, None, "is_scd is not 'Y'"))

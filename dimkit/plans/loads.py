@@ -90,8 +90,7 @@ def new_keys(spark: SparkSession, root: str, load_date=DEFAULT_LOAD_DATE) -> Dat
 def successor_versions(spark: SparkSession, root: str, load_date=DEFAULT_LOAD_DATE) -> DataFrame:
     """New versions for extract rows whose subscriber has no open version after expiring and adding."""
     target, source, d = _inputs(spark, root, load_date)
-    staged = V.expire_changed(target, source, SUBSCRIBER, d).unionByName(V.new_keys(target, source, SUBSCRIBER, d))
-    return V.successor_versions(staged, source, SUBSCRIBER, d)
+    return V.successors(target, source, SUBSCRIBER, d)
 
 
 # --------------------------------------------------------------------------- whole loads

@@ -1,123 +1,65 @@
 """Hourly usage counts over the usage feed as it arrives, with Structured Streaming.
 
-Rows are read as a file stream and processed per micro-batch (``foreachBatch``) in arrival
-order (``received_ts``):
-
-* a row is *too late*, and dropped, when its ``event_ts`` is more than ``late_days`` before the
-  greatest ``event_ts`` among rows that arrived strictly before it (in this or earlier
-  micro-batches): an exact per-row watermark rather than Spark's per-batch one, computed with
-  a distributed running maximum;
-* of the rest, only the first arrival of each ``event_id`` counts: the batch keeps each event's
-  earliest copy and drops events already accepted by earlier batches (an anti-join);
-* accepted events are appended to a state table, one committed folder per micro-batch, and the
-  watermark reached after each batch is recorded. A rerun of a micro-batch after a stop finds
-  its folder committed and does nothing, so no event counts twice.
-
-The hourly counts (events, units, distinct subscribers) are an aggregation over the accepted
-events; distinct counts cannot be merged from per-batch partial results, so they are computed
-from the state table, which holds one narrow row per accepted event.
+Two steps, each of which may stop and start again at any time:
+
+1. A stream copies the needed columns of arrived rows to a staging folder (:func:`stage_usage`).
+   Spark's checkpoint and file sink see to it that each row gets there once, and a micro-batch
+   costs no more than its own rows.
+2. :func:`counted_events` judges all staged rows by their arrival time ``received_ts``:
+
+   * a row is *too late*, and dropped, when its ``event_ts`` is more than ``late_days`` before the
+     greatest ``event_ts`` among rows that arrived strictly before it: an exact watermark per row
+     rather than Spark's per micro-batch;
+   * of the rest, only the first arrival of each ``event_id`` counts.
+
+So neither the split of rows into files and micro-batches, nor files that come out of order, nor a
+stop between them alters the counts. Distinct subscribers can't be merged from counts per batch,
+so the hourly counts are one aggregation over the counted events.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimkit.operators.ordered import prior_max
-from dimkit.sources import fs
-
-ACCEPTED_COLUMNS = ["event_id", "subscriber_id", "event_ts", "received_ts", "event_type", "units"]
-
-
-class UsageState:
-    """State of one hourly-usage stream: accepted events and watermarks, below ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _batch_dir(self, batch_id: int) -> str:
-        return f"{self.path}/accepted/batch={batch_id}"
-
-    def committed(self, batch_id: int) -> bool:
-        return fs.exists(self.spark, f"{self._batch_dir(batch_id)}/_SUCCESS")
-
-    def committed_batches(self) -> list[int]:
-        out = []
-        for name in fs.list_dirs(self.spark, f"{self.path}/accepted"):
-            if name.startswith("batch=") and fs.exists(self.spark, f"{self.path}/accepted/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def watermark_before(self, batch_id: int) -> dt.datetime | None:
-        """The greatest event time of all rows in batches before ``batch_id``."""
-        best = None
-        for n in self.committed_batches():
-            if n >= batch_id:
-                continue
-            text = fs.read_text(self.spark, f"{self.path}/watermark/{n}")
-            if text and text.strip():
-                v = dt.datetime.fromisoformat(text.strip())
-                best = v if best is None else max(best, v)
-        return best
-
-    def accepted(self, schema) -> DataFrame:
-        batches = self.committed_batches()
-        if not batches:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self._batch_dir(n) for n in batches])
-
-
-def apply_usage_batch(state: UsageState, batch: DataFrame, batch_id: int, late_days: int = 30) -> None:
-    """Accept one micro-batch's on-time first arrivals into ``state``."""
-    if state.committed(batch_id):
-        return
-    batch = batch.select(*ACCEPTED_COLUMNS).persist()
-    try:
-        before = state.watermark_before(batch_id)
-        seen = prior_max(batch, "received_ts", "event_ts", "__prior", initial=before)
-        limit = F.col("__prior") - F.expr(f"INTERVAL {int(late_days)} DAYS")
-        on_time = seen.where(F.col("__prior").isNull() | (F.col("event_ts") >= limit)).drop("__prior")
-        firsts = on_time.groupBy("event_id").agg(
-            F.min_by(F.struct(*[c for c in ACCEPTED_COLUMNS if c != "event_id"]), F.col("received_ts")).alias("r")
-        ).select("event_id", "r.*")
-        earlier = state.accepted(batch.schema).select("event_id")
-        fresh = firsts.join(earlier, "event_id", "left_anti")
-        top = batch.agg(F.max("event_ts")).collect()[0][0]
-        reached = max(v for v in (before, top) if v is not None) if (before or top) else None
-        mark = f"{state.path}/watermark/{batch_id}"
-        if not fs.exists(state.spark, mark):
-            fs.write_text(state.spark, mark, reached.isoformat() if reached else "")
-        fresh.write.mode("errorifexists").parquet(state._batch_dir(batch_id))
-    finally:
-        batch.unpersist()
-
-
-def start_usage_stream(
-    spark: SparkSession, landing: str, schema, state: UsageState, checkpoint: str, late_days: int = 30,
-    max_files_per_trigger: int | None = None,
+from dimkit.plans.tables import USAGE_EVENTS, table
+from dimkit.session import work_root
+from dimkit.sources.bronze import table_path
+from dimkit.streaming.extract_stream import read_landing
+
+EVENT_COLUMNS = ["event_id", "subscriber_id", "event_ts", "received_ts", "event_type", "units"]
+
+
+def stage_usage(
+    spark: SparkSession, landing: str, schema, staging: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Start the stream over ``landing`` (a folder or one Parquet file), accepting into ``state``."""
-    from dimkit.streaming.extract_stream import read_landing
-
-    stream = read_landing(spark, landing, schema, max_files_per_trigger)
-    return (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_usage_batch(state, df, bid, late_days))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Start a stream that copies what has arrived in ``landing`` (a folder or one Parquet file) to
+    ``staging`` and ends when it has caught up."""
+    stream = read_landing(spark, landing, schema, max_files_per_trigger).select(*EVENT_COLUMNS)
+    return stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(staging)
+
+
+def counted_events(arrived: DataFrame, late_days: int = 30) -> DataFrame:
+    """The first arrival that is not too late of each event.
+
+    Of several copies with the same arrival time one stays, the same on every run. Rows without an
+    arrival time are never too late and stay only where their event has no other copy.
+    """
+    limit = F.col("__prior") - F.expr(f"INTERVAL {int(late_days)} DAYS")
+    seen = prior_max(arrived.select(*EVENT_COLUMNS), "received_ts", "event_ts", "__prior")
+    on_time = seen.where(F.col("__prior").isNull() | (F.col("event_ts") >= limit))
+    order = F.struct(F.col("received_ts").isNull(), "received_ts", *[c for c in EVENT_COLUMNS if c not in ("event_id", "received_ts")])
+    return on_time.groupBy("event_id").agg(F.min(order).alias("first")).select("event_id", "first.*").select(*EVENT_COLUMNS)
 
 
-def hourly_usage(accepted: DataFrame) -> DataFrame:
+def hourly_usage(events: DataFrame) -> DataFrame:
     """Per hour of event time and event type: events, units and distinct non-NULL subscribers."""
     ts = F.col("event_ts")
     # Built from the wall-clock fields, so no session time zone is involved.
     hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-    return accepted.groupBy(hour.alias("window_start"), "event_type").agg(
+    return events.groupBy(hour.alias("window_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("units").alias("units"),
         F.countDistinct("subscriber_id").alias("subscribers"),
@@ -126,13 +68,6 @@ def hourly_usage(accepted: DataFrame) -> DataFrame:
 
 def usage_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly usage per event type after streaming the whole usage feed."""
-    from dimkit.plans.tables import USAGE_EVENTS, table
-    from dimkit.session import work_root
-    from dimkit.sources.bronze import table_path
-
-    run = work_root(spark, "usage_stream")
-    state = UsageState(spark, f"{run}/state")
-    schema = table(spark, root, USAGE_EVENTS).schema
-    start_usage_stream(spark, table_path(root, USAGE_EVENTS), schema, state, f"{run}/checkpoint").awaitTermination()
-    accepted_schema = table(spark, root, USAGE_EVENTS).select(*ACCEPTED_COLUMNS).schema
-    return hourly_usage(state.accepted(accepted_schema))
+    run, schema = work_root(spark, "usage_stream"), table(spark, root, USAGE_EVENTS).schema
+    stage_usage(spark, table_path(root, USAGE_EVENTS), schema, f"{run}/arrived", f"{run}/checkpoint").awaitTermination()
+    return hourly_usage(counted_events(spark.read.parquet(f"{run}/arrived")))

@@ -84,3 +84,19 @@ def test_active_tables_load_reports_each_table(spark, sf01):
     assert got == expected
     loaded = {r.table_name: r.rows_written for r in active_tables_load(spark, sf01).where("status = 'loaded'").collect()}
     assert all(n is not None and n > 0 for n in loaded.values())
+
+
+def test_public_jobs_take_a_control_file_and_a_layout(spark, sf01):
+    """One folder per table and a CSV control file give what the flat tables with their control table give."""
+    from dimkit.plans.configured import active_tables_load, configured_table_load
+    from dimkit.sources.bronze import NESTED
+
+    root = f"{checkpoint_dir(spark)}/zone-{uuid.uuid4().hex[:8]}"
+    spark.read.parquet(f"{sf01}/plan_extracts.parquet").where("extract_date = '2025-01-01'").write.parquet(f"{root}/plan_extracts/plan_extracts.parquet")
+    control = f"{root}/control.csv"
+    with open(control.removeprefix("file:"), "w") as f:
+        f.write(CONTROL_CSV.splitlines()[0] + '\nplan_extracts,Y,dim,Y,scd2,plan_id,"plan_name,monthly_fee"\nnation,Y,dim,N,scd1,n_nationkey,n_name\n')
+    loaded = configured_table_load(spark, root, "plan_extracts", "2025-01-01", control_path=control, template=NESTED)
+    assert loaded.count() > 0 and loaded.where("active_flag = 1").count() == loaded.count()
+    outcomes = active_tables_load(spark, root, "2025-01-01", control_path=control, template=NESTED).collect()
+    assert [(r.table_name, r.status, r.rows_written) for r in outcomes] == [("nation", "skipped", None), ("plan_extracts", "loaded", loaded.count())]

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import uuid
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from dimkit.operators import loads as L
+from dimkit.operators import versions as V
 from dimkit.plans.loads import load_type2
 from dimkit.session import checkpoint_dir
 from dimkit.sources.store import DimensionStore
@@ -72,9 +76,6 @@ def test_loads_follow_the_rules(spark, extracts, null_safe):
 @given(extract, extract, st.booleans())
 def test_load_equals_its_steps_in_turn(spark, first, second, null_safe):
     """Closing changed versions, adding new keys, then successors gives the one-shuffle load."""
-    from dimkit.operators import loads as L
-    from dimkit.operators import versions as V
-
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     target = V.stamp_validity(spark.createDataFrame([tuple(r[c] for c in COLS) for r in first], SCHEMA), d1)
     source = spark.createDataFrame([tuple(r[c] for c in COLS) for r in second], SCHEMA)
@@ -82,3 +83,29 @@ def test_load_equals_its_steps_in_turn(spark, first, second, null_safe):
     stepwise = staged.unionByName(V.successor_versions(staged, source, SPEC, d2))
     one_shuffle = L.scd2_apply(target, source, SPEC, d2, null_safe)
     assert as_tuples([r.asDict() for r in stepwise.collect()]) == as_tuples([r.asDict() for r in one_shuffle.collect()])
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_steps_with_repeated_and_null_keys(spark, null_safe):
+    """Each step against its definition, row by row, where keys repeat on both sides or are NULL."""
+    rnd, d = random.Random(5), dt.date(2025, 2, 1)
+    pick = lambda: (rnd.choice([None, *range(12)]), rnd.choice(["a", "b", None]), rnd.choice([[1], [1, None], [], None]))
+    spec = TableSpec(["k"], ["v", "w"])
+    stored = [(*pick(), dt.date(2025, 1, 1), dt.date(9999, 12, 31), rnd.choice([1, 1, 0, None])) for _ in range(40)]
+    rows = [pick() for _ in range(14)]
+    target = spark.createDataFrame(stored, "k int, v string, w array<int>, effective_start_date date, effective_end_date date, active_flag int")
+    source = spark.createDataFrame(rows, "k int, v string, w array<int>")
+
+    def differ(a, b):
+        return any(x != y and (null_safe or None not in (x, y)) for x, y in zip(a[1:3], b[1:3]))
+
+    def as_set(found):
+        return Counter(repr(tuple(r)) for r in found)
+
+    after = [
+        (*t[:4], d, 0) if t[5] == 1 and t[0] is not None and any(s[0] == t[0] and differ(t, s) for s in rows) else t for t in stored
+    ]
+    assert as_set(V.expire_changed(target, source, spec, d, null_safe).collect()) == as_set(after)
+    closed_only = {t[0] for t in after} - {t[0] for t in after if t[5] == 1}
+    lacking = [(*s, d, dt.date(9999, 12, 31), 1) for s in rows if s[0] is None or s[0] in closed_only]
+    assert as_set(V.successors(target, source, spec, d, null_safe).collect()) == as_set(lacking)

@@ -44,3 +44,17 @@ def test_composite_keys_with_a_null_part_are_rejected(spark):
     with pytest.raises(LoadRejected):
         validate_source_keys(df, ["a", "b"])
     validate_source_keys(df.where("b IS NOT NULL"), ["a", "b"])
+
+
+def test_today_follows_the_session_time_zone(spark):
+    """Clocks of these two zones are 26 hours apart, so their dates always differ."""
+    from dimkit.functions.validity import as_date
+
+    before, days = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for zone in ("Etc/GMT+12", "Pacific/Kiritimati"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            days.append(as_date(None))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (days[1] - days[0]).days in (1, 2)

@@ -149,27 +149,33 @@ def test_prior_max_matches_brute_force(spark):
     assert got == want
 
 
-def test_usage_stream_drops_late_rows_and_repeats(spark):
+USAGE = "event_id bigint, subscriber_id bigint, event_ts timestamp_ntz, received_ts timestamp_ntz, event_type string, units bigint"
+
+
+@pytest.mark.parametrize("cuts", [[7], [3, 7], [5, 6, 7], [1, 2, 3, 4, 5, 6, 7]])
+@pytest.mark.parametrize("order", [1, -1])
+def test_usage_counts_do_not_depend_on_files(spark, cuts, order):
     t0 = dt.datetime(2025, 3, 1, 10)
     # Made-up usage rows: after event 4 (45 days ahead) arrives, events 3 and 5 are more than 30
-    # days behind and too late; event 2 is re-sent; event 1 arrives twice identically.
+    # days behind and too late, but event 6, which arrives in the same moment, is not; event 2 is
+    # re-sent; event 1 arrives twice identically.
     rows = [
         (1, 10, t0, t0, "data", 5),
         (1, 10, t0, t0, "data", 5),
-        (2, 11, t0, t0 + dt.timedelta(minutes=5), "voice", 60),
         (4, 12, t0 + dt.timedelta(days=45), t0 + dt.timedelta(hours=1), "data", 7),
-        (2, 11, t0, t0 + dt.timedelta(hours=2), "voice", 60),
+        (6, 12, t0, t0 + dt.timedelta(hours=1), "voice", 60),
+        (6, 12, t0, t0 + dt.timedelta(hours=2), "voice", 61),
         (3, 10, t0 + dt.timedelta(days=1), t0 + dt.timedelta(hours=3), "data", 9),
         (5, None, t0, t0 + dt.timedelta(hours=4), "sms", 1),
-    ]
-    schema = "event_id bigint, subscriber_id bigint, event_ts timestamp_ntz, received_ts timestamp_ntz, event_type string, units bigint"
-    landing = folder(spark, "usage")
-    spark.createDataFrame(rows[:3], schema).coalesce(1).write.parquet(f"{landing}/a")
-    spark.createDataFrame(rows[3:], schema).coalesce(1).write.parquet(f"{landing}/b")
-    state_dir = folder(spark, "usage-state")
-    st = US.UsageState(spark, state_dir)
-    US.start_usage_stream(spark, f"{landing}/*", schema, st, f"{state_dir}-ckpt", max_files_per_trigger=1).awaitTermination()
-    got = {tuple(r) for r in US.hourly_usage(st.accepted(spark.createDataFrame([], schema).schema)).collect()}
+    ][::order]
+    landing, staged = folder(spark, "usage"), folder(spark, "usage-arrived")
+    schema = spark.createDataFrame([], USAGE).schema
+    for i, (start, end) in enumerate(zip([0, *cuts], cuts)):
+        spark.createDataFrame(rows[start:end], USAGE).coalesce(1).write.parquet(f"{landing}/{i}")
+        if i != 1:  # the stream stops and starts again between files
+            US.stage_usage(spark, f"{landing}/*", schema, staged, f"{staged}-checkpoint", max_files_per_trigger=1).awaitTermination()
+    US.stage_usage(spark, f"{landing}/*", schema, staged, f"{staged}-checkpoint").awaitTermination()
+    got = {tuple(r) for r in US.hourly_usage(US.counted_events(spark.read.parquet(staged))).collect()}
     hour = dt.datetime(2025, 3, 1, 10)
     assert got == {
         (hour, "data", 1, 5, 1),

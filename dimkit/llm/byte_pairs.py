@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import math
+from array import array
 from functools import cache, lru_cache
 
 import ahocorasick
@@ -21,21 +22,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimkit.llm.token_ids import PieceMemory
+
 #: How texts are cut before merging: English contractions, then words, numbers and other signs with the
 #: space before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED = 1 << 16  # latest pieces whose ids a worker remembers, and as many from before those
-LONGEST_REMEMBERED = 64  # characters of such a piece
+AT_ONCE = 1 << 17  # pieces whose ids are looked up together
 BLOCK = 1 << 16  # bytes of a piece searched at a time
 
 
-class BytePairs(dict):
-    """The ids of pieces of text, as little-endian 32-bit numbers. Short pieces are remembered."""
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a ``.tiktoken`` file with their ids."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
+
+
+class BytePairs:
+    """Encodes texts by the merges that the ranks of a vocabulary stand for."""
 
     def __init__(self, path: str, split: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
+        self.ranks = read_ranks(path)
         missing = [b for b in range(256) if bytes([b]) not in self.ranks]
         if missing:
             raise ValueError(f"{path} has no token for the bytes {missing}")
@@ -46,22 +53,36 @@ class BytePairs(dict):
         for token, rank in self.ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.before: dict[str, bytes] = {}
+        self.memory = PieceMemory(self._encode)
         self.fits = lru_cache(1 << 17)(self._fits)
         self.shorter = cache(self._shorter)
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.before.get(piece) or np.array(self.merged(piece.encode()), "<u4").tobytes()
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:  # what comes up again is taken over from there
-                self.before = dict(self)
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def _fits(self, *ids: int) -> bool:
-        """Whether the merges make these tokens of their bytes."""
-        tokens = [self.tokens[i] for i in ids]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids, one after another, and where each text's ids start (one more entry
+        than texts). A null text has no ids."""
+        ids, first, pieces, ends = [], [np.zeros(1, np.int64)], [], []
+        for i, text in enumerate(texts, 1):
+            pieces += self.split.findall(text.as_py() or "")
+            ends.append(len(pieces))
+            if len(pieces) >= AT_ONCE or i == len(texts):
+                found, upto = self.memory.ids_of(pa.array(pieces, pa.string()))
+                ids.append(found)
+                first.append(first[-1][-1] + upto[ends])
+                pieces, ends = [], []
+                pa.default_memory_pool().release_unused()
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.concatenate(first)
+
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = array("I"), array("q")
+        for piece in pieces:
+            found = self.merged(piece.encode())
+            ids.extend(found)
+            lengths.append(len(found))
+        return np.array(ids, np.uint32), np.array(lengths, np.int64)
+
+    def _fits(self, token: int, right: int | None) -> bool:
+        """Whether the merges make these neighbours, or ``token`` at the end of a piece, of their bytes."""
+        tokens = [self.tokens[i] for i in (token, right) if i is not None]
         parts = [bytes([b]) for b in b"".join(tokens)]
         while len(parts) > 1:
             ranks = [self.ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
@@ -86,25 +107,28 @@ class BytePairs(dict):
         """The ids that the merges make of one piece."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        text, block, longest = piece.decode("latin-1"), -1, {}
-        dead, found = bytearray(len(piece) + 1), []  # ids from right to left
-        end, token = len(piece), None
+        fits, tokens, text = self.fits, self.tokens, piece.decode("latin-1")
+        dead, found = set(), []  # ids from right to left
+        end, token, right = len(piece), None, None
+        low = high = 0  # the longest tokens are known for ends after low, up to high
         while end:
             if token is None:
-                if block != (end - 1) // BLOCK:
-                    block = (end - 1) // BLOCK
-                    longest = self._longest(text, block * BLOCK, (block + 1) * BLOCK)
+                if not low < end <= high:
+                    low = (end - 1) // BLOCK * BLOCK
+                    high = low + BLOCK
+                    longest = self._longest(text, low, high)
                 token = longest[end - 1]
-            start = end - len(self.tokens[token])
-            if not dead[start] and self.fits(token, *found[-1:]):
+            start = end - len(tokens[token])
+            if start not in dead and fits(token, right):
                 found.append(token)
-                end, token = start, None
+                end, token, right = start, None, token
                 continue
             token = self.shorter(token)
             while token is None:  # nothing leads on from here: take back the token to the right
-                dead[end] = 1
+                dead.add(end)
                 token = found.pop()
-                end += len(self.tokens[token])
+                end += len(tokens[token])
+                right = found[-1] if found else None
                 token = self.shorter(token)
         return found[::-1]
 
@@ -124,28 +148,20 @@ def encoded(text: Column, ranks: str, split: str = SPLIT) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
     def encode(texts: pa.Array) -> pa.Array:
-        pairs = byte_pairs(ranks, split)
-        ids, sizes = [], np.zeros(len(texts) + 1, np.int64)
-        for i, text in enumerate(texts):
-            own = b"".join(map(pairs.__getitem__, pairs.split.findall(text.as_py() or "")))
-            sizes[i + 1] = len(own) // 4
-            ids.append(own)
-        values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values)
+        ids, first = byte_pairs(ranks, split).encode(texts)
+        return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids.view(np.int32)))
 
     return encode.asNondeterministic()(text)  # or Spark encodes again for each use of the ids
 
 
-def decoded(ids: Column, ranks: str, split: str = SPLIT) -> Column:
+def decoded(ids: Column, ranks: str) -> Column:
     """The bytes that each list of token ids stands for.
 
     Ids cut out of a text may end inside a character, so the result is binary. Null and empty lists
-    give no bytes; an id that the vocabulary lacks fails the job.
+    give no bytes; an id that the vocabulary lacks fails the job. Spark looks the tokens up itself, in
+    one array of them all, so no second Python process holds the vocabulary.
     """
-
-    @F.arrow_udf(T.BinaryType())
-    def decode(lists: pa.Array) -> pa.Array:
-        tokens = byte_pairs(ranks, split).tokens
-        return pa.array([b"".join(map(tokens.__getitem__, one.values.to_numpy().tolist())) if one.is_valid else b"" for one in lists], pa.binary())
-
-    return decode(ids)
+    tokens = {rank: token.hex() for token, rank in read_ranks(ranks).items()}
+    table = F.split(F.lit(",".join(tokens.get(i, "unknown") for i in range(max(tokens) + 1))), ",")
+    parts = F.array_join(F.transform(ids, lambda i: F.element_at(table, i + 1)), "")
+    return F.coalesce(F.unhex(F.coalesce(parts, F.lit(""))), F.raise_error(F.lit("token ids outside the vocabulary")).cast("binary"))

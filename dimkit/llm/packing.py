@@ -135,8 +135,9 @@ def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences hold at most ``capacity`` tokens without gaps. Pieces are packed in groups of about
     ``GROUP``; the sequences that a group leaves with room meet those of other groups, until one
-    group remains or nothing more is gained. Repeated rows are packed one by one. Every piece
-    must have a length from 1 to ``capacity``.
+    group remains or nothing more is gained. Repeated rows are packed one by one, and so are those
+    without an id. Every piece must have a length from 1 to ``capacity``. ``pieces`` has to be a stored
+    table, whose rows keep their order when a lost task is run again.
     """
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("full", T.BooleanType())])
     columns = pieces.columns
@@ -156,7 +157,8 @@ def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
                 sequence_id=rows["sequence_id"] + (int(key[0]) << 24) + first_id,
             )
 
-        deal = F.pmod(F.xxhash64(*columns[:3], F.lit(level)), F.lit(groups))
+        # The row number spreads pieces that are alike in all columns, such as those without an id.
+        deal = F.pmod(F.xxhash64(*columns[:3], F.monotonically_increasing_id(), F.lit(level)), F.lit(groups))
         packed = saved(left.withColumn("_group", deal).groupBy("_group").applyInPandas(fill, schema))
         left = packed.where("not full").select(columns)
         rest = 0 if groups == 1 else left.count()

@@ -4,7 +4,7 @@ import base64
 import os
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -26,13 +26,12 @@ def library(pairs):
 
 
 def ids(pairs, text):
-    return np.frombuffer(b"".join(pairs[piece] for piece in pairs.split.findall(text)), "<u4").tolist()
+    return pairs.encode(pa.array([text]))[0].tolist()
 
 
 @pytest.mark.parametrize("letters", ["ab", "aA", "the in", "éa ", "=- ", "0123", "lorem ipsum", "中文a", "x", "aeiounrst", "\t\n  a"])
 def test_same_ids_as_the_library(pairs, library, letters, monkeypatch):
     monkeypatch.setattr(byte_pairs, "BLOCK", 50)  # so that pieces span several blocks
-    pairs.clear()
     r = random.Random(letters)
     for _ in range(300):
         text = "".join(r.choice(letters) for _ in range(r.randint(0, 300)))
@@ -56,6 +55,15 @@ def test_dead_ends_are_taken_back(tmp_path):
         assert ids(own, text) == library.encode_ordinary(text)
 
 
+def test_texts_keep_apart(pairs, library, monkeypatch):
+    """Ids of many texts at once, looked up in several steps, with empty and null texts between them."""
+    monkeypatch.setattr(byte_pairs, "AT_ONCE", 5)
+    texts = ["", None, "one two three four five six", "x", None, "seven  eight", ""]
+    found, first = pairs.encode(pa.array(texts))
+    assert [found[a:b].tolist() for a, b in zip(first, first[1:])] == [library.encode_ordinary(t or "") for t in texts]
+    assert [len(part) for part in pairs.encode(pa.array([], pa.string()))] == [0, 1]
+
+
 def test_long_piece_in_linear_time(pairs):
     piece = "ab" * 200_000
     assert b"".join(pairs.tokens[i] for i in ids(pairs, piece)) == piece.encode()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkit.functions.compare import quote
@@ -27,7 +27,8 @@ def bitemporal_history(versions: DataFrame, extracts: DataFrame, spec: TableSpec
     versions count once.
 
     A key's state changes only on days when a row of it lands. So each key's rows are brought together once,
-    and its loads are repeated for each such day where they are; no state of the whole table is built.
+    its loads are repeated for each such day, and the days that hold a version are joined up, all where the
+    rows are; no state of the whole table is built.
     """
     schema, keys = versions.schema, [quote(k) for k in spec.keys]
     known_key = " AND ".join(f"{k} IS NOT NULL" for k in keys)
@@ -37,22 +38,21 @@ def bitemporal_history(versions: DataFrame, extracts: DataFrame, spec: TableSpec
         "*", F.col(DATE).alias("__loaded"), F.to_date(landed).alias("__landed"), F.xxhash64(*extracts.columns).alias("__row")
     )
     new = new.selectExpr(*projection_sql(new, schema, spec, dt.date.min), "__loaded", "__landed", "__row").withColumn(START, F.col("__loaded"))
-    new = new.selectExpr(*keys, "__loaded AS loaded", "__landed AS landed", "__row AS row", version).dropDuplicates([*spec.keys, "loaded", "row"])
+    new = new.selectExpr(*keys, "__loaded AS loaded", "__landed AS landed", "__row AS row", version)
 
-    by_key = stored.unionAll(new).groupBy(*spec.keys).agg(F.collect_list(F.struct("loaded", "landed", "row", "version")).alias("rows"))
+    by_key = stored.unionAll(new).groupBy(*spec.keys).agg(F.collect_set(F.struct("loaded", "landed", "row", "version")).alias("rows"))
     days = by_key.withColumn("days", F.expr(f"array_sort(array_union(array(DATE'{ALWAYS}'), rows.landed))"))
     landed_by = "filter(rows, r -> r.loaded IS NOT NULL AND r.landed <= days[i])"
     clean = f"filter({landed_by}, r -> size(filter({landed_by}, q -> q.loaded = r.loaded)) = 1)"
     before = lambda is_open: f"transform(filter(rows, r -> r.loaded IS NULL AND (r.version.{quote(FLAG)} <=> 1) = {is_open}), r -> r.version)"
     state = loads_in_order(clean, before("false"), before("true"), schema, spec)
-    states = days.selectExpr("days", f"explode(transform(sequence(0, size(days) - 1), i -> struct(i AS at, array_distinct({state}) AS versions))) AS state")
-    held = states.selectExpr(
-        "state.at", "days[state.at] AS known_from", f"coalesce(get(days, state.at + 1), DATE'{OPEN_END_DATE}') AS known_to", "explode(state.versions) AS version"
-    )
-    # Days on end that hold the same version differ from their rank by the same number.
-    run = F.col("at") - F.row_number().over(Window.partitionBy("version").orderBy("at"))
-    runs = held.withColumn("run", run).groupBy("version", "run").agg(F.min("known_from").alias("known_from"), F.max("known_to").alias("known_to"))
-    return runs.select("version.*", "known_from", "known_to")
+    each_day = "sequence(0, size(days) - 1)"
+    # The one-element array has the states computed once, for all that is asked of them.
+    held = f"""flatten(transform(array(transform({each_day}, i -> array_distinct({state}))), states ->
+        transform(array_distinct(flatten(states)), v -> struct(v AS version, filter({each_day}, i -> array_contains(states[i], v)) AS at))))"""
+    runs = days.selectExpr("days", f"inline({held})").selectExpr("version", "days", "at", "explode(filter(at, i -> NOT array_contains(at, i - 1))) AS first")
+    after = "array_min(filter(at, i -> i >= first AND NOT array_contains(at, i + 1))) + 1"
+    return runs.selectExpr("version.*", "days[first] AS known_from", f"coalesce(get(days, {after}), DATE'{OPEN_END_DATE}') AS known_to")
 
 
 def known_on(history: DataFrame, day: dt.date) -> DataFrame:

@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from dimkit.functions.validity import OPEN_END_DATE
+from dimkit.operators.bitemporal import bitemporal_history
 from dimkit.operators.extracts import classify_rows
 from dimkit.spec import TableSpec
 
@@ -38,3 +40,12 @@ def test_classification_moves_whole_rows_once(spark, shuffles):
     assert sorted((r.k or 0, r.note or "", r.extract_date, r.reason) for r in found.collect()) == [
         (0, "", d, "null_key"), (1, "", d, "loadable"), (2, "", d, "conflicting_key"), (2, "x", d, "conflicting_key"), (2, "x", DAYS[1], "loadable"),
     ]
+
+
+def test_two_axis_history_moves_rows_once(spark, shuffles):
+    history = bitemporal_history(versions(spark, [(1, "a", DAYS[0], OPEN_END_DATE, 1)]), extracts(spark, [(1, "b", None, DAYS[1]), (1, "b", None, DAYS[1])]), SPEC)
+    assert shuffles(history) == 1
+    always = dt.date(1900, 1, 1)
+    assert sorted((r.v, r.active_flag, r.known_from, r.known_to) for r in history.collect()) == [
+        ("a", 0, DAYS[1], OPEN_END_DATE), ("a", 1, always, DAYS[1]), ("b", 1, DAYS[1], OPEN_END_DATE),
+    ]

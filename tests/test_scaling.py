@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dimkit.functions.validity import OPEN_END_DATE
 from dimkit.operators.bitemporal import bitemporal_history
 from dimkit.operators.extracts import classify_rows
+from dimkit.operators.reconciliation import extract_differences
 from dimkit.spec import TableSpec
 
 SPEC = TableSpec("k", "v")
@@ -49,3 +50,11 @@ def test_two_axis_history_moves_rows_once(spark, shuffles):
     assert sorted((r.v, r.active_flag, r.known_from, r.known_to) for r in history.collect()) == [
         ("a", 0, DAYS[1], OPEN_END_DATE), ("a", 1, always, DAYS[1]), ("b", 1, DAYS[1], OPEN_END_DATE),
     ]
+
+
+def test_differences_where_values_repeat_stop_and_return(spark):
+    said = ["a", "a", None, "a", ("a", "b"), "a"]  # None: the key is missing; two values: they conflict
+    rows = [(1, v, None, d) for d, vs in zip(DAYS, said) if vs for v in vs]
+    held = versions(spark, [(1, "a", DAYS[0], DAYS[1], 0), (1, "c", DAYS[1], DAYS[5], 0)])
+    found = extract_differences(held, extracts(spark, rows), SPEC, DAYS)
+    assert sorted((r.extract_date, r.finding) for r in found.collect()) == [(DAYS[1], "v"), (DAYS[2], "not_in_extract"), (DAYS[3], "v"), (DAYS[5], "no_version")]

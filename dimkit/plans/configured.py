@@ -173,7 +173,7 @@ def active_tables_load(
     out = []
     for r in sorted(resolved, key=lambda r: (r.table_name is None, r.table_name or "")):
         try:
-            store = run_configured_load(spark, root, r.table_name, d, silver, control=control, template=template)
+            store = run_configured_load(spark, root, r.table_name, d, silver, "skip", control, template)
             out.append((r.table_name, "loaded", r.strategy, store.read().count(), None))
         except Skipped:
             out.append((r.table_name, "skipped", r.strategy, None, "is_scd is not 'Y'"))

@@ -18,6 +18,7 @@ from dimkit.llm.language_id import fit_languages, language
 from dimkit.llm.lm_score import score_texts
 from dimkit.llm.mixing import mix
 from dimkit.llm.packing import pack, pack_sequences, token_pieces
+from dimkit.llm.token_ids import release_tokenizers, word_tokenizer
 from dimkit.llm.token_shards import permuted, read_shards, token_sequences, write_shards
 from dimkit.llm.warc import read_archives, salvage, warc_record, write_archives
 from dimkit.session import work_root
@@ -164,3 +165,10 @@ def test_salvage_skips_damage_only(zipped):
     gaps = [(x.offset, x.length) for x in found if not x.fields]
     first = 4 + len(parts[0])
     assert gaps == [(0, 4), (first, len(broken)), (first + len(broken) + len(parts[2]), 60)]
+
+
+def test_writing_shards_gives_up_the_tokenizers_of_earlier_tasks():
+    word_tokenizer(TOKENIZER)
+    assert word_tokenizer.cache_info().currsize > 0
+    release_tokenizers()
+    assert word_tokenizer.cache_info().currsize == 0

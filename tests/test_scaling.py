@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.validity import OPEN_END_DATE
 from dimkit.operators.bitemporal import bitemporal_history
-from dimkit.operators.extracts import classify_rows
+from dimkit.operators.extracts import classify_rows, loadable_rows
 from dimkit.operators.reconciliation import extract_differences
+from dimkit.session import work_root
 from dimkit.spec import TableSpec
 
 SPEC = TableSpec("k", "v")
@@ -43,6 +44,15 @@ def test_classification_moves_whole_rows_once(spark, shuffles):
     ]
 
 
+@pytest.mark.parametrize("limit, moved", [(10, 0), (0, None)])
+def test_rows_of_keys_seen_once_stay_where_they_are(spark, shuffles, limit, moved):
+    d, e = DAYS[:2]
+    rows = [(1, "a", None, d), (1, "a", None, d), (2, "a", "x", d), (2, "a", None, d), (None, "a", None, d), (2, "a", "x", e), (3, None, None, d), (4, "a", None, None)]
+    found = loadable_rows(extracts(spark, rows), SPEC, work_root(spark, "cleaned"), limit)
+    assert moved is None or shuffles(found) - found._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange ") == moved
+    assert sorted((r.k, r.v, r.note, r.extract_date) for r in found.collect()) == [(1, "a", None, d), (2, "a", "x", e), (3, None, None, d)]
+
+
 def test_two_axis_history_moves_rows_once(spark, shuffles):
     history = bitemporal_history(versions(spark, [(1, "a", DAYS[0], OPEN_END_DATE, 1)]), extracts(spark, [(1, "b", None, DAYS[1]), (1, "b", None, DAYS[1])]), SPEC)
     assert shuffles(history) == 1

@@ -10,12 +10,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dimkit.llm.language_id import fit_languages, language
-from dimkit.llm.lm_score import score_texts
+from dimkit.llm.lm_score import distinct, score_texts, summed, text_bytes
 from dimkit.llm.mixing import mix
 from dimkit.llm.packing import pack, pack_sequences, token_pieces
 from dimkit.llm.token_ids import release_tokenizers, word_tokenizer
@@ -66,6 +67,20 @@ def test_scores(documents):
     assert score_texts(documents([]), "doc_id", "text", train).count() == 0
 
 
+def test_each_texts_bytes_are_looked_up_after_their_contexts():
+    texts = ["Ab  ab\tab", None, "", "é ab ab"]
+    keys, text = text_bytes(pa.array(texts))
+    expected = []
+    for i, t in enumerate(texts):
+        whole = bytes(4) + b"\n" + b" ".join((t or "").encode().lower().split()) + b"\n"
+        expected += [(int.from_bytes(whole[at - 5 : at][::-1] + whole[at : at + 1], "big"), i) for at in range(5, len(whole))]
+    assert list(zip(keys.tolist(), text.tolist())) == expected
+    table, _ = distinct(keys.copy())
+    value = np.arange(len(table)) + 0.5
+    sums = [sum(value[table.tolist().index(k)] for k, own in expected if own == i) for i in range(5)]
+    assert summed(keys, text, 5, table, value).tolist() == sums
+
+
 def test_mix_meets_its_targets(documents):
     draw = random.Random(5)
     rows = [(i, "w " * draw.randint(0, 60), draw.choice(["a", "b", "b", "b", "c", None])) for i in range(900)] + [(1000, None, "a"), (1001, "x y", "tiny"), (1001, "x y", "tiny")]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import gzip
 import math
 import os
 import random
+import weakref
 import zlib
 from collections import Counter
 
@@ -157,6 +159,13 @@ def test_shards_round_trip(spark, documents):
     assert {r.slot: np.frombuffer(r.ids, "<u2").tolist() for r in rest} == {slot: own for slot, own in ids.items() if slot >= 13}
 
 
+def test_slots_are_computed_once_when_joined(spark, documents):
+    sequences = token_sequences(documents([(1, "ka lo mi")]), "doc_id", "text", TOKENIZER, 32, end_id=1)
+    placed = write_shards(sequences, work_root(spark, "shards-test"), end_id=1)
+    joined = spark.range(5).withColumnRenamed("id", "slot").join(placed, "slot")
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_archives_round_trip(spark):
     same, short = "<p>" + "word " * 40, "tiny"
     rows = [(3, "http://a b/é", same), (1, None, same), (2, "http://x", same), (4, "u", short), (5, "u", short), (6, "u", None), (7, "u", "WARC/1.1\r\n\r\n" * 20)]
@@ -187,3 +196,13 @@ def test_writing_shards_gives_up_the_tokenizers_of_earlier_tasks():
     assert word_tokenizer.cache_info().currsize > 0
     release_tokenizers()
     assert word_tokenizer.cache_info().currsize == 0
+
+
+def test_a_released_tokenizer_is_gone_at_once():
+    gone = weakref.ref(word_tokenizer(TOKENIZER))
+    gc.disable()
+    try:
+        release_tokenizers()
+        assert gone() is None
+    finally:
+        gc.enable()
